@@ -28,11 +28,6 @@ def message_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_message(value: Column) -> Column:
-    """Message bytes as a VARIANT, or null when not UTF-8 JSON."""
-    return F.try_parse_json(message_text(value))
-
-
 def _member(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
@@ -79,9 +74,18 @@ def member_long(v: Column, path: str) -> Column:
     )
 
 
-def decoded_columns(value: Column) -> dict[str, Column]:
+def parsed_columns(value: Column) -> dict[str, Column]:
+    """``_text`` (UTF-8 text or null) and ``_v`` (VARIANT or null) of a value.
+
+    Select these once, then build :func:`decoded_columns` and
+    :func:`validation_errors` on them, so each message is parsed once.
+    """
+    text = message_text(value)
+    return {"_text": text, "_v": F.try_parse_json(text)}
+
+
+def decoded_columns(v: Column) -> dict[str, Column]:
     """Typed message columns, null where absent, JSON null or not convertible."""
-    v = parse_message(value)
     obj = is_object(v)
     ev = _member(v, "$.event")
     ev_obj = is_object(ev)
@@ -93,18 +97,17 @@ def decoded_columns(value: Column) -> dict[str, Column]:
     }
 
 
-def validation_errors(value: Column) -> Column:
+def validation_errors(text: Column, v: Column) -> Column:
     """Names of the ingest rules a message breaks; empty when it is valid.
 
-    Rules: the value is UTF-8 text of a JSON object; ``movie_id`` is present,
-    not null, a string or an integer; ``frame_time`` is present, not null,
-    convertible to a whole number and >= 0; ``event`` is an object;
-    ``event.type``, when present, is not null and one of the known types
-    (case-sensitive); ``event.timestamp``, when present, is not null and
-    convertible. Defaults are applied only after these checks.
+    ``text`` and ``v`` come from :func:`parsed_columns`. Rules: the value is
+    UTF-8 text of a JSON object; ``movie_id`` is present, not null, a string
+    or an integer; ``frame_time`` is present, not null, convertible to a whole
+    number and >= 0; ``event`` is an object; ``event.type``, when present, is
+    not null and one of the known types (case-sensitive); ``event.timestamp``,
+    when present, is not null and convertible. Defaults are applied only after
+    these checks.
     """
-    text = message_text(value)
-    v = F.try_parse_json(text)
     obj = is_object(v)
     mid = _member(v, "$.movie_id")
     ft = _member(v, "$.frame_time")
