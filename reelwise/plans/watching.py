@@ -47,6 +47,10 @@ ORDER BY round(popularity, 9) DESC, movie_id
 LIMIT 10
 """
 
+RESULT_PAGE_SQL = f"""
+SELECT * FROM ({WATCH_TIME_SQL}) w ORDER BY user_id, movie_id LIMIT 10
+"""
+
 CANONICAL_IDS_SQL = f"""
 SELECT raw, {sql_expr.canonical_sql('raw')} AS canonical
 FROM (SELECT user_id AS raw FROM movie_frame UNION SELECT movie_id FROM movie_frame) t
@@ -66,6 +70,13 @@ def watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.watch_time(_events(spark, data_dir))
 
 
+def result_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 10) -> DataFrame:
+    """Rows offset+1 .. offset+size of watch time sorted by user_id, movie_id."""
+    from reelwise.operators.dictionary import page
+
+    return page(watch_time(spark, data_dir), ["user_id", "movie_id"], offset, size)
+
+
 def canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct user or movie id text of the event table and its canonical form."""
     from reelwise.functions.ids import canonical_id
