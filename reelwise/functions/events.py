@@ -12,7 +12,7 @@ VARIANT type (``try_parse_json``): it keeps "member absent" apart from
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.settings import EVENT_TYPES
@@ -32,117 +32,110 @@ def _member(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
-def _json_type(member: Column) -> Column:
-    return F.schema_of_variant(member)
-
-
 def is_object(v: Column) -> Column:
-    return F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _present(member: Column) -> Column:
-    return member.isNotNull()
+# Members of a message: (column prefix, JSON path).
+_MEMBERS = (
+    ("mid", "$.movie_id"),
+    ("ft", "$.frame_time"),
+    ("ev", "$.event"),
+    ("et", "$.event.type"),
+    ("ets", "$.event.timestamp"),
+)
 
 
-def _json_null(member: Column) -> Column:
-    return F.coalesce(F.is_variant_null(member), F.lit(False))
+def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``errors`` and the typed members ``_movie_id, _frame_time,
+    _event_type, _event_timestamp`` to a DataFrame of messages.
 
+    The work is split into successive projections, each reading the columns
+    of the previous one: the value is parsed once, each member is looked up
+    once (its JSON type and raw value), and the rules then compare plain
+    columns. Spark keeps such projections apart instead of inlining the
+    parse into every rule.
 
-def member_text(v: Column, path: str) -> Column:
-    """A member that must be a JSON string or integer, as text."""
-    m = _member(v, path)
-    t = _json_type(m)
-    return F.when(
-        (t == "STRING") | t.rlike(_INT_TYPE), F.try_variant_get(v, path, "string")
+    A member's JSON type is null when it is absent and ``VOID`` when it is an
+    explicit JSON null.
+    """
+    keep = messages.columns
+    text = message_text(F.col(value))
+    parsed = messages.select("*", text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    v = F.col("_v")
+    looked_up = parsed.select(
+        *keep, "_text", F.col("_v").isNull().alias("_no_json"), is_object(v).alias("_obj"),
+        *[F.schema_of_variant(_member(v, path)).alias(f"_{p}_t") for p, path in _MEMBERS],
+        F.try_variant_get(v, "$.movie_id", "string").alias("_mid_s"),
+        F.try_variant_get(v, "$.frame_time", "bigint").alias("_ft_l"),
+        F.try_variant_get(v, "$.frame_time", "string").alias("_ft_s"),
+        F.try_variant_get(v, "$.event.type", "string").alias("_et_s"),
+        F.try_variant_get(v, "$.event.timestamp", "bigint").alias("_ets_l"),
+        F.try_variant_get(v, "$.event.timestamp", "string").alias("_ets_s"),
     )
 
-
-def member_string(v: Column, path: str) -> Column:
-    """A member that must be a JSON string, kept as written."""
-    m = _member(v, path)
-    return F.when(_json_type(m) == "STRING", F.try_variant_get(v, path, "string"))
-
-
-def member_long(v: Column, path: str) -> Column:
-    """A whole number: JSON integer, integer text, or a number cut toward zero."""
-    m = _member(v, path)
-    t = _json_type(m)
-    as_text = F.try_variant_get(v, path, "string")
-    return (
-        F.when(t.rlike(_NUMBER_TYPE), F.try_variant_get(v, path, "bigint"))
-        .when((t == "STRING") & as_text.rlike(_INT_TEXT), F.trim(as_text).try_cast("bigint"))
+    def whole(p: str) -> Column:
+        t = F.col(f"_{p}_t")
+        return (
+            F.when(t.rlike(_NUMBER_TYPE), F.col(f"_{p}_l"))
+            .when((t == "STRING") & F.col(f"_{p}_s").rlike(_INT_TEXT),
+                  F.trim(F.col(f"_{p}_s")).try_cast("bigint"))
+        )
+
+    obj = F.col("_obj")
+    ev_obj = obj & F.coalesce(F.col("_ev_t").startswith("OBJECT"), F.lit(False))
+    mid_t = F.col("_mid_t")
+    typed = looked_up.select(
+        *keep, "_text", "_no_json", "_obj", "_mid_t", "_ft_t", "_ev_t", "_et_t", "_ets_t",
+        ev_obj.alias("_ev_obj"),
+        F.when(obj & ((mid_t == "STRING") | mid_t.rlike(_INT_TYPE)), F.col("_mid_s")).alias("_movie_id"),
+        F.when(obj, whole("ft")).alias("_frame_time"),
+        F.when(ev_obj & (F.col("_et_t") == "STRING"), F.col("_et_s")).alias("_event_type"),
+        F.when(ev_obj, whole("ets")).alias("_event_timestamp"),
     )
 
+    def absent(p: str) -> Column:
+        return F.col(f"_{p}_t").isNull()
 
-def parsed_columns(value: Column) -> dict[str, Column]:
-    """``_text`` (UTF-8 text or null) and ``_v`` (VARIANT or null) of a value.
+    def json_null(p: str) -> Column:
+        return F.coalesce(F.col(f"_{p}_t") == "VOID", F.lit(False))
 
-    Select these once, then build :func:`decoded_columns` and
-    :func:`validation_errors` on them, so each message is parsed once.
-    """
-    text = message_text(value)
-    return {"_text": text, "_v": F.try_parse_json(text)}
-
-
-def decoded_columns(v: Column) -> dict[str, Column]:
-    """Typed message columns, null where absent, JSON null or not convertible."""
-    obj = is_object(v)
-    ev = _member(v, "$.event")
-    ev_obj = is_object(ev)
-    return {
-        "movie_id": F.when(obj, member_text(v, "$.movie_id")),
-        "frame_time": F.when(obj, member_long(v, "$.frame_time")),
-        "event_type": F.when(obj & ev_obj, member_string(v, "$.event.type")),
-        "event_timestamp": F.when(obj & ev_obj, member_long(v, "$.event.timestamp")),
-    }
-
-
-def validation_errors(text: Column, v: Column) -> Column:
-    """Names of the ingest rules a message breaks; empty when it is valid.
-
-    ``text`` and ``v`` come from :func:`parsed_columns`. Rules: the value is
-    UTF-8 text of a JSON object; ``movie_id`` is present, not null, a string
-    or an integer; ``frame_time`` is present, not null, convertible to a whole
-    number and >= 0; ``event`` is an object; ``event.type``, when present, is
-    not null and one of the known types (case-sensitive); ``event.timestamp``,
-    when present, is not null and convertible. Defaults are applied only after
-    these checks.
-    """
-    obj = is_object(v)
-    mid = _member(v, "$.movie_id")
-    ft = _member(v, "$.frame_time")
-    ev = _member(v, "$.event")
-    et = _member(v, "$.event.type")
-    ets = _member(v, "$.event.timestamp")
-    ft_value = member_long(v, "$.frame_time")
-    ets_value = member_long(v, "$.event.timestamp")
-    et_value = member_string(v, "$.event.type")
-    ev_obj = is_object(ev)
+    def given(p: str) -> Column:
+        return ~absent(p) & ~json_null(p)
 
+    obj = F.col("_obj")
+    ev_obj = F.col("_ev_obj")
     rules = [
-        (text.isNull(), "value is not UTF-8 text"),
-        (text.isNotNull() & v.isNull(), "value is not JSON"),
-        (v.isNotNull() & ~obj, "value is not a JSON object"),
-        (obj & ~_present(mid), "movie_id is missing"),
-        (obj & _json_null(mid), "movie_id is null"),
-        (obj & _present(mid) & ~_json_null(mid) & member_text(v, "$.movie_id").isNull(),
-         "movie_id is not a string or integer"),
-        (obj & ~_present(ft), "frame_time is missing"),
-        (obj & _json_null(ft), "frame_time is null"),
-        (obj & _present(ft) & ~_json_null(ft) & ft_value.isNull(),
-         "frame_time is not a whole number"),
-        (obj & (ft_value < 0), "frame_time is negative"),
-        (obj & ~_present(ev), "event is missing"),
-        (obj & _present(ev) & ~ev_obj, "event is not an object"),
-        (ev_obj & _json_null(et), "event.type is null"),
-        (ev_obj & _present(et) & ~_json_null(et)
-         & ~F.coalesce(et_value.isin(*EVENT_TYPES), F.lit(False)),
+        (F.col("_text").isNull(), "value is not UTF-8 text"),
+        (F.col("_text").isNotNull() & F.col("_no_json"), "value is not JSON"),
+        (~F.col("_no_json") & ~obj, "value is not a JSON object"),
+        (obj & absent("mid"), "movie_id is missing"),
+        (obj & json_null("mid"), "movie_id is null"),
+        (obj & given("mid") & F.col("_movie_id").isNull(), "movie_id is not a string or integer"),
+        (obj & absent("ft"), "frame_time is missing"),
+        (obj & json_null("ft"), "frame_time is null"),
+        (obj & given("ft") & F.col("_frame_time").isNull(), "frame_time is not a whole number"),
+        (obj & (F.col("_frame_time") < 0), "frame_time is negative"),
+        (obj & absent("ev"), "event is missing"),
+        (obj & given("ev") & ~ev_obj, "event is not an object"),
+        (ev_obj & json_null("et"), "event.type is null"),
+        (ev_obj & given("et") & ~F.coalesce(F.col("_event_type").isin(*EVENT_TYPES), F.lit(False)),
          "event.type is unknown"),
-        (ev_obj & _json_null(ets), "event.timestamp is null"),
-        (ev_obj & _present(ets) & ~_json_null(ets) & ets_value.isNull(),
+        (ev_obj & json_null("ets"), "event.timestamp is null"),
+        (ev_obj & given("ets") & F.col("_event_timestamp").isNull(),
          "event.timestamp is not a whole number"),
     ]
-    return F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in rules]))
+    none = F.array().cast("array<string>")
+    broken = F.concat(*[F.when(c, F.array(F.lit(msg))).otherwise(none) for c, msg in rules])
+    # The guard is always true, but spark_partition_id() is non-deterministic:
+    # it stops the optimizer from pushing a later filter on ``errors`` below
+    # these projections, which would inline the whole parse into the filter
+    # condition and evaluate it there without code generation.
+    errors = F.when(F.spark_partition_id() >= 0, broken)
+    return typed.select(
+        *keep, errors.alias("errors"),
+        "_movie_id", "_frame_time", "_event_type", "_event_timestamp",
+    )
 
 
 def encode_message_value(

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from reelwise.settings import ID_NAMESPACE
 
-_HEX32 = "^[0-9a-fA-F]{32}$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,33 +23,26 @@ def uuid_hex(c: Column | str) -> Column:
     what is left must be exactly 32 hex digits of either case.
     """
     x = F.replace(F.replace(_col(c), F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    x = F.regexp_replace(x, r"^[{}]+|[{}]+$", "")
-    x = F.replace(x, F.lit("-"), F.lit(""))
-    return F.when(x.rlike(_HEX32), x)
+    x = F.replace(F.regexp_replace(x, r"^[{}]+|[{}]+$", ""), F.lit("-"), F.lit(""))
+    return F.regexp_extract(x, "^([0-9a-fA-F]{32})$", 1)
 
 
 def is_uuid(c: Column | str) -> Column:
     """True when the text parses as a UUID (see :func:`uuid_hex`)."""
-    return F.coalesce(uuid_hex(c).isNotNull(), F.lit(False))
+    return F.coalesce(uuid_hex(c) != "", F.lit(False))
 
 
 def hyphenate(hex32: Column) -> Column:
-    """32 hex digits in lower-case 8-4-4-4-12 form."""
-    h = F.lower(hex32)
-    dash = F.lit("-")
-    # concat (not concat_ws) so that a null input stays null
-    return F.concat(
-        F.substring(h, 1, 8), dash,
-        F.substring(h, 9, 4), dash,
-        F.substring(h, 13, 4), dash,
-        F.substring(h, 17, 4), dash,
-        F.substring(h, 21, 12),
+    """32 hex digits in lower-case 8-4-4-4-12 form (null stays null)."""
+    return F.regexp_replace(
+        F.lower(hex32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"
     )
 
 
 def normalize_uuid(c: Column | str) -> Column:
     """Lower-case hyphenated form of a UUID spelling; null when not a UUID."""
-    return hyphenate(uuid_hex(c))
+    h = uuid_hex(c)
+    return F.when(h != "", hyphenate(h))
 
 
 def uuid5(name: Column | str, namespace: str = ID_NAMESPACE) -> Column:
@@ -60,23 +50,14 @@ def uuid5(name: Column | str, namespace: str = ID_NAMESPACE) -> Column:
 
     SHA-1 of namespace bytes followed by the name; the first 32 hex digits are
     kept, digit 13 becomes the version ``5`` and digit 17 gets the RFC 4122
-    variant bits (8, 9, a or b).
+    variant bits, which maps 0-f onto 8, 9, a, b by value mod 4.
     """
     ns = F.unhex(F.lit(namespace.replace("-", "")))
     digest = F.sha1(F.concat(ns, F.encode(_col(name), "UTF-8")))
-    variant = F.substring(
-        F.lit("89ab"),
-        (F.conv(F.substring(digest, 17, 1), 16, 10).cast("int") % 4) + 1,
-        1,
-    )
-    hex32 = F.concat(
-        F.substring(digest, 1, 12),
-        F.lit("5"),
-        F.substring(digest, 14, 3),
-        variant,
-        F.substring(digest, 18, 15),
-    )
-    return hyphenate(hex32)
+    head = F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).*$", "$1-$2-5$3-")
+    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    tail = F.regexp_replace(digest, "^.{17}(.{3})(.{12}).*$", "$1-$2")
+    return F.concat(head, variant, tail)
 
 
 def canonical_id(c: Column | str) -> Column:

@@ -23,8 +23,9 @@ class RejectedRowsError(ValueError):
 
 
 def errors_of(*rules: tuple[Column, str]) -> Column:
-    """array of the messages whose condition is true."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for cond, msg in rules]))
+    """Array of the messages whose condition is true (a null condition counts as false)."""
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(msg))).otherwise(none) for cond, msg in rules])
 
 
 def apply_policy(

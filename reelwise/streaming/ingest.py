@@ -42,20 +42,9 @@ def message_id(topic: Column, partition: Column, offset: Column) -> Column:
     return uuid5(F.concat_ws("/", topic, partition.cast("string"), offset.cast("string")))
 
 
-def parsed(messages: DataFrame) -> DataFrame:
-    """Messages plus ``_text`` and ``_v``: each value is parsed once."""
-    return messages.select("*", *[c.alias(n) for n, c in ev.parsed_columns(F.col("value")).items()])
-
-
 def with_checks(messages: DataFrame) -> DataFrame:
-    """Messages plus ``errors`` (empty when valid) and the decoded members."""
-    p = parsed(messages)
-    decoded = ev.decoded_columns(F.col("_v"))
-    return p.select(
-        *messages.columns,
-        ev.validation_errors(F.col("_text"), F.col("_v")).alias("errors"),
-        *[c.alias(f"_{name}") for name, c in decoded.items()],
-    )
+    """Messages plus ``errors`` (empty when valid) and the typed members."""
+    return ev.with_message_checks(messages)
 
 
 def to_event_rows(
@@ -84,23 +73,19 @@ def to_event_rows(
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed members of every message, null where absent or not convertible."""
-    decoded = ev.decoded_columns(F.col("_v"))
-    return parsed(messages).select(
+    return with_checks(messages).select(
         "topic", "partition", "offset",
-        decoded["movie_id"].alias("movie_id"),
-        decoded["frame_time"].alias("frame_time"),
-        decoded["event_type"].alias("event_type"),
-        decoded["event_timestamp"].alias("event_timestamp"),
+        F.col("_movie_id").alias("movie_id"),
+        F.col("_frame_time").alias("frame_time"),
+        F.col("_event_type").alias("event_type"),
+        F.col("_event_timestamp").alias("event_timestamp"),
     )
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, valid, errors`` for every message."""
-    errors = ev.validation_errors(F.col("_text"), F.col("_v"))
-    return (
-        parsed(messages)
-        .select("topic", "partition", "offset", errors.alias("errors"))
-        .select("topic", "partition", "offset", (F.size("errors") == 0).alias("valid"), "errors")
+    return with_checks(messages).select(
+        "topic", "partition", "offset", (F.size("errors") == 0).alias("valid"), "errors"
     )
 
 
