@@ -44,9 +44,16 @@ def default_grid() -> list[AlsParams]:
 
 
 def estimator(params: AlsParams, seed: int = DEFAULT_SEED, user_col: str = "user_idx",
-              item_col: str = "movie_idx", rating_col: str = "metric") -> ALS:
-    """Explicit, non-negative ALS; pairs of unknown ids get no prediction."""
+              item_col: str = "movie_idx", rating_col: str = "metric",
+              blocks: int = 10) -> ALS:
+    """Explicit, non-negative ALS; pairs of unknown ids get no prediction.
+
+    ``blocks`` sets the user and item block counts, i.e. the parallelism of
+    every ALS iteration.
+    """
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=params.rank,
         maxIter=params.iter,
         regParam=params.regular,
@@ -61,8 +68,12 @@ def estimator(params: AlsParams, seed: int = DEFAULT_SEED, user_col: str = "user
     )
 
 
-def fit(encoded: DataFrame, params: AlsParams = AlsParams(), seed: int = DEFAULT_SEED) -> ALSModel:
-    return estimator(params, seed).fit(encoded)
+def fit(encoded: DataFrame, params: AlsParams = AlsParams(), seed: int = DEFAULT_SEED,
+        blocks: int | None = None) -> ALSModel:
+    """Fit ALS; by default one block per partition of the training rows."""
+    if blocks is None:
+        blocks = max(1, encoded.rdd.getNumPartitions())
+    return estimator(params, seed, blocks=blocks).fit(encoded)
 
 
 def score(model: ALSModel, pairs: DataFrame) -> DataFrame:

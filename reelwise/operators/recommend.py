@@ -8,9 +8,9 @@ Best unseen movies are found without scoring every (user, movie) pair row by
 row. MLlib's ``recommendForUserSubset`` scores users against all movies in
 blocks and keeps a bounded top-k per user. A user who has seen ``s`` movies
 needs ``n + s`` candidates so that ``n`` remain after removing the seen ones;
-users are grouped into tiers by ``s`` (powers of two) and each tier asks for
-``n + 2**tier`` candidates, so one heavy viewer does not inflate the fetch
-for everybody else.
+users are grouped into tiers by ``s`` (powers of four, everybody with at most
+64 seen movies in the first tier) and each tier asks for ``n + 4**tier``
+candidates, so one heavy viewer does not inflate the fetch for everybody else.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ from reelwise.operators import dictionary, ranking
 from reelwise.settings import TOP_N
 
 
+TIER_BASE = 4
+FIRST_TIER = 3  # 4**3 = 64 seen movies
+
+
 def seen_tiers(encoded: DataFrame) -> DataFrame:
-    """``user_idx, tier``: tier = ceil(log2(distinct movies seen + 1))."""
-    return (
-        encoded.groupBy("user_idx")
-        .agg(F.count(F.lit(1)).alias("seen"))
-        .select("user_idx", F.ceil(F.log2(F.col("seen") + 1)).cast("int").alias("tier"))
-    )
+    """``user_idx, tier``: the smallest tier t >= 3 with 4**t >= movies seen."""
+    seen = F.count(F.lit(1))
+    tier = F.greatest(F.lit(FIRST_TIER), F.ceil(F.log(float(TIER_BASE), seen)).cast("int"))
+    return encoded.groupBy("user_idx").agg(tier.alias("tier"))
 
 
 def best_unseen(model: ALSModel, encoded: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -45,7 +47,7 @@ def best_unseen(model: ALSModel, encoded: DataFrame, n: int = TOP_N) -> DataFram
     parts = []
     for tier in tier_values:
         subset = tiers.where(F.col("tier") == tier).select("user_idx")
-        k = n + int(math.pow(2, tier))
+        k = n + int(math.pow(TIER_BASE, tier))
         recs = model.recommendForUserSubset(subset, k)
         parts.append(
             recs.select("user_idx", F.explode("recommendations").alias("r")).select(
