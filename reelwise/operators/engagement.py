@@ -60,6 +60,33 @@ def watch_time(events: DataFrame, keys: tuple[str, str] = ("user_id", "movie_id"
     )
 
 
+def canonical_watch_time(events: DataFrame) -> DataFrame:
+    """Watch time per canonical (user_id, movie_id).
+
+    Equal to ``watch_time(canonical_events(events))`` but cheaper: events are
+    first aggregated per pair as written (``net`` is a sum and the newest
+    event a max, so both combine), then only the far fewer pair rows get
+    their canonical ids and are merged.
+    """
+    raw = events.groupBy("user_id", "movie_id").agg(
+        F.sum(signed_frame(F.col("event_type"), F.col("frame_time"))).alias("net"),
+        F.max(F.struct("created_at", "event_timestamp", "frame_time")).alias("newest"),
+    )
+    keyed = raw.select(
+        canonical_id("user_id").alias("user_id"),
+        canonical_id("movie_id").alias("movie_id"),
+        "net",
+        "newest",
+    )
+    merged = keyed.groupBy("user_id", "movie_id").agg(
+        F.sum("net").alias("net"), F.max("newest").alias("newest")
+    )
+    return merged.select(
+        "user_id", "movie_id",
+        metric_from_parts(F.col("net"), F.col("newest.frame_time")).alias("metric"),
+    )
+
+
 def canonical_events(events: DataFrame) -> DataFrame:
     """Events with user_id and movie_id replaced by their canonical ids."""
     return events.withColumn("user_id", canonical_id("user_id")).withColumn(

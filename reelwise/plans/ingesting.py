@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import events as ev
 from reelwise.settings import PARTITION_ZONE, new_work_dir
-from reelwise.sources.tables import read_table
+from reelwise.sources.tables import read_table, spread
 from reelwise.streaming import ingest
 from reelwise.streaming import watch_time as streaming_watch_time
 
@@ -19,7 +19,7 @@ FROM movie_frame
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "playback_messages")
+    return spread(read_table(spark, data_dir, "playback_messages"))
 
 
 def event_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

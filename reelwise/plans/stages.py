@@ -60,7 +60,7 @@ def run_watch_time_stage(
     spark: SparkSession, events: DataFrame, paths: StagePaths, policy: str = "quarantine"
 ) -> DataFrame:
     """Validated watch time per canonical (user, movie); metric >= 0 only."""
-    watch = engagement.watch_time(engagement.canonical_events(events))
+    watch = engagement.canonical_watch_time(events)
     # kept and rejected rows come from one aggregate: keep it for both writes
     watch = watch.persist(StorageLevel.MEMORY_AND_DISK)
     kept, rejected = engagement.split_negative(watch)

@@ -109,6 +109,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small-partitioned input over the cluster before per-row work.
+
+    A table stored as one large Parquet row group is read by a single task.
+    When the input has fewer partitions than the cluster has cores, rows are
+    dealt round-robin to ``defaultParallelism`` partitions so that parsing
+    and hashing run in parallel. Large inputs already arrive in many splits
+    and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stage snapshot with its declared schema."""
     return spark.read.schema(schema).parquet(path)
