@@ -62,6 +62,23 @@ def ratings_backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_events(spark, _ratings(spark, data_dir), f"{work}/backfill", f"{work}/quarantine")
 
 
+def watch_time_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical watch time over the event table plus the legacy-ratings backfill.
+
+    The ratings are backfilled into their own folder, read together with the
+    event table, and the validated watch-time stage is computed over both:
+    the input the recommendation run trains on once old ratings are loaded.
+    """
+    from reelwise.plans.stages import StagePaths, run_watch_time_stage
+
+    work = new_work_dir(spark, "watch-time-backfill")
+    backfill_events(spark, _ratings(spark, data_dir), f"{work}/backfill", f"{work}/quarantine/ratings")
+    events = read_table(spark, data_dir, "movie_frame").unionByName(
+        spark.read.schema(MOVIE_FRAME).parquet(f"{work}/backfill")
+    )
+    return run_watch_time_stage(spark, events, StagePaths(work))
+
+
 def _database(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 

@@ -159,3 +159,17 @@ def test_metadata_defaults_fill_and_agree(spark, sf001, tmp_path):
     assert generated.count() <= null_ids
     durations = filled.join(plain, "id", "left_anti").select("duration").collect()
     assert all(d.duration is not None and d.duration >= 0 for d in durations)
+
+
+def test_watch_time_with_backfill_adds_rating_pairs(spark, sf001):
+    both = loading.watch_time_with_backfill(spark, sf001)
+    live = watching.watch_time_stage(spark, sf001)
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet").where("rating IS NOT NULL")
+    rated_pairs = ratings.select(canonical_id(F.col("user_id").cast("string")).alias("user_id"),
+                                 canonical_id(F.col("movie_id").cast("string")).alias("movie_id")).distinct()
+    # every rated pair shows up, with a non-negative metric
+    assert rated_pairs.join(both, ["user_id", "movie_id"], "left_anti").count() == 0
+    assert both.where("metric < 0").count() == 0
+    # live pairs that no rating touches keep their value
+    untouched = live.join(rated_pairs, ["user_id", "movie_id"], "left_anti")
+    assert untouched.exceptAll(both).count() == 0
