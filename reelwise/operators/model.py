@@ -68,11 +68,19 @@ def estimator(params: AlsParams, seed: int = DEFAULT_SEED, user_col: str = "user
     )
 
 
+ROWS_PER_BLOCK = 250_000
+
+
 def fit(encoded: DataFrame, params: AlsParams = AlsParams(), seed: int = DEFAULT_SEED,
         blocks: int | None = None) -> ALSModel:
-    """Fit ALS; by default one block per partition of the training rows."""
+    """Fit ALS.
+
+    By default the block count follows the data: one block per 250,000
+    training rows, at most one per partition of the input, at least one.
+    """
     if blocks is None:
-        blocks = max(1, encoded.rdd.getNumPartitions())
+        rows = encoded.count()
+        blocks = max(1, min(encoded.rdd.getNumPartitions(), -(-rows // ROWS_PER_BLOCK)))
     return estimator(params, seed, blocks=blocks).fit(encoded)
 
 

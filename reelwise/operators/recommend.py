@@ -15,8 +15,6 @@ candidates, so one heavy viewer does not inflate the fetch for everybody else.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,46 +27,58 @@ TIER_BASE = 4
 FIRST_TIER = 3  # 4**3 = 64 seen movies
 
 
-def seen_tiers(encoded: DataFrame) -> DataFrame:
-    """``user_idx, tier``: the smallest tier t >= 3 with 4**t >= movies seen."""
-    seen = F.count(F.lit(1))
-    tier = F.greatest(F.lit(FIRST_TIER), F.ceil(F.log(float(TIER_BASE), seen)).cast("int"))
-    return encoded.groupBy("user_idx").agg(tier.alias("tier"))
+def _candidate_arrays(model: ALSModel, tiers: DataFrame, n: int) -> DataFrame:
+    """``user_idx, recommendations``: enough best-scored movies per user."""
+    # a handful of tier numbers (log4 of the largest seen count)
+    tier_values = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
+    parts = [
+        model.recommendForUserSubset(
+            tiers.where(F.col("tier") == tier).select("user_idx"), n + TIER_BASE ** tier
+        )
+        for tier in tier_values
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def best_unseen(model: ALSModel, encoded: DataFrame, n: int = TOP_N) -> DataFrame:
-    """``user_idx, rank, movie_idx, score``: each user's n best unseen movies.
+    """``user_idx, movies``: each user's n best unseen movie codes, best first.
 
-    Ties on score go to the smaller movie code, which is the smaller movie id
-    because codes follow id order.
+    Candidates arrive as one array per user. They are sorted by score (desc)
+    then movie code (asc; codes follow id order, so ties go to the smaller
+    id), the user's seen codes are removed with ``array_except`` and the
+    first n kept. Only one row per user is shuffled (the join to the seen
+    set); a seen set holds at most one entry per catalog movie.
     """
-    tiers = seen_tiers(encoded).persist()
-    tier_values = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    parts = []
-    for tier in tier_values:
-        subset = tiers.where(F.col("tier") == tier).select("user_idx")
-        k = n + int(math.pow(TIER_BASE, tier))
-        recs = model.recommendForUserSubset(subset, k)
-        parts.append(
-            recs.select("user_idx", F.explode("recommendations").alias("r")).select(
-                "user_idx",
-                F.col("r.movie_idx").alias("movie_idx"),
-                F.col("r.rating").cast("double").alias("score"),
-            )
-        )
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    unseen = candidates.join(
-        encoded.select("user_idx", "movie_idx"), ["user_idx", "movie_idx"], "left_anti"
+    seen = encoded.groupBy("user_idx").agg(
+        F.collect_set("movie_idx").alias("seen"),
+        F.greatest(
+            F.lit(FIRST_TIER), F.ceil(F.log(float(TIER_BASE), F.count(F.lit(1)))).cast("int")
+        ).alias("tier"),
+    ).persist()
+    candidates = _candidate_arrays(model, seen.select("user_idx", "tier"), n)
+    ordered = F.transform(
+        F.array_sort(F.transform(
+            "recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["movie_idx"].alias("m"))
+        )),
+        lambda s: s["m"],
+    )
+    return (
+        candidates.join(seen.select("user_idx", "seen"), "user_idx")
+        .select("user_idx", F.slice(F.array_except(ordered, F.col("seen")), 1, n).alias("movies"))
+        .where(F.size("movies") > 0)
     )
-    return ranking.top_n_per_key(unseen, n, key="user_idx", item="movie_idx")
 
 
 def personal_lists(model: ALSModel, encoded: DataFrame, codes: DataFrame, n: int = TOP_N) -> DataFrame:
     """``user_id, movies_id`` for every training user with an unseen movie."""
-    ranked = dictionary.decode_ids(best_unseen(model, encoded, n), codes)
-    return ranking.ranked_list(ranked.select("user_id", "rank", "movie_id"))
+    ranked = best_unseen(model, encoded, n).select(
+        "user_idx", F.posexplode("movies").alias("rank", "movie_idx")
+    )
+    decoded = dictionary.decode_ids(ranked, codes)
+    return ranking.ranked_list(decoded.select("user_id", "rank", "movie_id"))
 
 
 def anonymous_list(training: DataFrame, n: int = TOP_N) -> DataFrame:
