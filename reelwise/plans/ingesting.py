@@ -18,6 +18,75 @@ FROM movie_frame
 """
 
 
+def _whole_sql(p: str) -> str:
+    """SQL for a whole-number member: integer, integer text, or number cut toward zero."""
+    return (
+        f"CASE WHEN {p}_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({p}_s AS BIGINT) "
+        f"WHEN {p}_t = 'DOUBLE' THEN TRY_CAST(trunc(CAST({p}_s AS DOUBLE)) AS BIGINT) "
+        f"WHEN {p}_t = 'VARCHAR' AND regexp_matches({p}_s, '^\\s*[+-]?[0-9]+\\s*$') "
+        f"THEN TRY_CAST(trim({p}_s) AS BIGINT) END"
+    )
+
+
+_MESSAGE_MEMBERS_SQL = f"""
+WITH m AS (SELECT topic, "partition", "offset", try(decode(value)) AS t FROM playback_messages),
+j AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) THEN t END AS js FROM m),
+ty AS (
+  SELECT *, json_type(js) AS top_t,
+         json_type(js, '$.movie_id') AS mid_t, json_extract_string(js, '$.movie_id') AS mid_s,
+         json_type(js, '$.frame_time') AS ft_t, json_extract_string(js, '$.frame_time') AS ft_s,
+         json_type(js, '$.event') AS ev_t,
+         json_type(js, '$.event.type') AS et_t, json_extract_string(js, '$.event.type') AS et_s,
+         json_type(js, '$.event.timestamp') AS ets_t, json_extract_string(js, '$.event.timestamp') AS ets_s
+  FROM j),
+d AS (
+  SELECT *, coalesce(top_t = 'OBJECT', false) AS obj,
+         coalesce(top_t = 'OBJECT' AND ev_t = 'OBJECT', false) AS ev_obj,
+         CASE WHEN top_t = 'OBJECT' AND mid_t IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN mid_s END AS movie_id,
+         CASE WHEN top_t = 'OBJECT' THEN {_whole_sql('ft')} END AS frame_time,
+         CASE WHEN top_t = 'OBJECT' AND ev_t = 'OBJECT' AND et_t = 'VARCHAR' THEN et_s END AS event_type,
+         CASE WHEN top_t = 'OBJECT' AND ev_t = 'OBJECT' THEN {_whole_sql('ets')} END AS event_timestamp
+  FROM ty)
+"""
+
+EVENT_JSON_DECODE_SQL = _MESSAGE_MEMBERS_SQL + """
+SELECT topic, "partition", "offset", movie_id, frame_time, event_type, event_timestamp FROM d
+"""
+
+EVENT_VALIDATE_SQL = _MESSAGE_MEMBERS_SQL + """
+, e AS (
+  SELECT topic, "partition", "offset", list_filter([
+    CASE WHEN t IS NULL THEN 'value is not UTF-8 text' END,
+    CASE WHEN t IS NOT NULL AND js IS NULL THEN 'value is not JSON' END,
+    CASE WHEN js IS NOT NULL AND NOT obj THEN 'value is not a JSON object' END,
+    CASE WHEN obj AND mid_t IS NULL THEN 'movie_id is missing' END,
+    CASE WHEN obj AND mid_t = 'NULL' THEN 'movie_id is null' END,
+    CASE WHEN obj AND mid_t <> 'NULL' AND movie_id IS NULL THEN 'movie_id is not a string or integer' END,
+    CASE WHEN obj AND ft_t IS NULL THEN 'frame_time is missing' END,
+    CASE WHEN obj AND ft_t = 'NULL' THEN 'frame_time is null' END,
+    CASE WHEN obj AND ft_t <> 'NULL' AND frame_time IS NULL THEN 'frame_time is not a whole number' END,
+    CASE WHEN obj AND frame_time < 0 THEN 'frame_time is negative' END,
+    CASE WHEN obj AND ev_t IS NULL THEN 'event is missing' END,
+    CASE WHEN obj AND ev_t IS NOT NULL AND ev_t <> 'NULL' AND NOT ev_obj THEN 'event is not an object' END,
+    CASE WHEN ev_obj AND et_t = 'NULL' THEN 'event.type is null' END,
+    CASE WHEN ev_obj AND et_t <> 'NULL' AND coalesce(event_type NOT IN ('starting', 'stopped', 'viewed'), true)
+         THEN 'event.type is unknown' END,
+    CASE WHEN ev_obj AND ets_t = 'NULL' THEN 'event.timestamp is null' END,
+    CASE WHEN ev_obj AND ets_t <> 'NULL' AND event_timestamp IS NULL THEN 'event.timestamp is not a whole number' END
+  ], lambda x: x IS NOT NULL) AS errors
+  FROM d)
+SELECT topic, "partition", "offset", len(errors) = 0 AS valid, errors FROM e
+"""
+
+EVENT_TOPIC_PUBLISH_SQL = """
+SELECT encode(user_id) AS key,
+       encode(CAST(json_object('movie_id', movie_id, 'frame_time', frame_time,
+                               'event', json_object('type', event_type, 'timestamp', event_timestamp))
+                   AS VARCHAR)) AS value
+FROM movie_frame
+"""
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "playback_messages"))
 

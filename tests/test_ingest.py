@@ -196,3 +196,17 @@ def test_message_json_is_compact_and_ordered(spark):
     r = ingesting.to_messages(df).collect()[0]
     assert bytes(r.value).decode("utf-8") == '{"movie_id":"фильм \\"x\\"","frame_time":5,"event":{"type":"viewed","timestamp":9}}'
     assert bytes(r.key) == b"u"
+
+
+@pytest.mark.parametrize("job,sql", [
+    (ingesting.event_json_decode, ingesting.EVENT_JSON_DECODE_SQL),
+    (ingesting.event_validate, ingesting.EVENT_VALIDATE_SQL),
+])
+def test_decode_and_validate_match_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duckdb_over(sf001), sql)
+
+
+def test_publish_matches_sql(spark, sf001):
+    got = sorted((bytes(r.key), bytes(r.value)) for r in ingesting.event_topic_publish(spark, sf001).collect())
+    want = sorted((bytes(k), bytes(v)) for k, v in duckdb_over(sf001).execute(ingesting.EVENT_TOPIC_PUBLISH_SQL).fetchall())
+    assert got == want
