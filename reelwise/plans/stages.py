@@ -12,6 +12,7 @@ raw events.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -132,9 +133,17 @@ def run_ratio_stages(
     policy: str = "quarantine",
     fill_defaults: bool = False,
 ) -> DataFrame:
-    """Watch time, metadata and watch ratio stages in order; returns the ratios."""
-    run_watch_time_stage(spark, events, paths, policy)
-    run_metadata_stage(spark, metadata, paths, policy, fill_defaults)
+    """Watch time and metadata stages, then the watch ratio; returns the ratios.
+
+    The first two stages do not depend on each other, so their Spark jobs are
+    submitted from two threads and share the cluster; the ratio stage starts
+    when both snapshots exist.
+    """
+    with ThreadPoolExecutor(max_workers=2, thread_name_prefix="stage") as pool:
+        watch = pool.submit(run_watch_time_stage, spark, events, paths, policy)
+        meta = pool.submit(run_metadata_stage, spark, metadata, paths, policy, fill_defaults)
+        watch.result()
+        meta.result()
     return run_watch_ratio_stage(spark, paths)
 
 

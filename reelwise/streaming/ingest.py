@@ -20,6 +20,7 @@ batch path appends only messages whose id is not yet in the table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +49,16 @@ def with_checks(messages: DataFrame) -> DataFrame:
 
 
 def to_event_rows(
-    messages: DataFrame, now: Column | None = None, zone: str = PARTITION_ZONE
+    messages: DataFrame, now: Column | None = None, zone: str = PARTITION_ZONE,
+    checked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(event rows, rejected messages) from raw player messages."""
+    """(event rows, rejected messages) from raw player messages.
+
+    ``checked`` may pass in ``with_checks(messages)`` computed (and kept)
+    by the caller.
+    """
     now = ingest_clock() if now is None else now
-    checked = with_checks(messages)
+    checked = with_checks(messages) if checked is None else checked
     valid = checked.where(F.size("errors") == 0)
     created = F.date_trunc("second", now)
     rows = valid.select(
@@ -106,12 +112,15 @@ def load_batch(
     anti join on ``id`` against the table (only the id column is read). A
     rerun over the same messages therefore appends nothing.
     """
-    rows, rejected = to_event_rows(messages, now, zone)
+    # both outputs come from one pass of the checks: keep the checked rows
+    checked = with_checks(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, rejected = to_event_rows(messages, now, zone, checked=checked)
     existing = _existing_ids(spark, table_path)
     if existing is not None:
         rows = rows.join(existing, "id", "left_anti")
     rows.select(*EVENT_COLUMNS).write.mode("append").partitionBy("day").parquet(table_path)
     rejected.write.mode("append").parquet(quarantine_path)
+    checked.unpersist()
 
 
 def _existing_ids(spark: SparkSession, table_path: str) -> DataFrame | None:
