@@ -3,7 +3,7 @@
 The model needs integer ids. A code is the number of ids of the same kind
 that sort before the id (code-point order), so codes run 0..n-1 without gaps.
 
-Numbering is done without pulling ids through one task or the driver: the
+Numbering is done without pulling ids through one task or the Spark driver: the
 rows are range-partitioned on the sort key and sorted within each partition;
 one small aggregate gives every partition's row count, a running sum over
 those counts (one row per partition) gives each partition's first position,

@@ -4,7 +4,7 @@ The history is append-only: one document per user per run. A lookup returns
 the user's newest list; when that is missing or empty it falls back to the
 anonymous (nil-UUID) user's newest list, and to an empty list when there is
 none. Here a whole table of requests is answered by joins instead of one
-database round trip per request.
+database request per lookup.
 """
 
 from __future__ import annotations

@@ -6,7 +6,6 @@ non-negative mode, trained on integer-coded (user, movie, watch ratio) rows.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import asdict, dataclass
 from itertools import product
@@ -196,7 +195,3 @@ def resolve_params(
         if best is not None:
             return best
     return AlsParams()
-
-
-def params_json(p: AlsParams) -> str:
-    return json.dumps(asdict(p), sort_keys=True)

@@ -14,7 +14,7 @@ from reelwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Reference queries (DuckDB dialect) stating what each report returns.
+# SQL (DuckDB dialect) stating what each report returns; the tests compare against it.
 TOTAL_ROWS_SQL = "SELECT COUNT(*) AS total_rows FROM views_progress"
 
 TOP_MOVIES_BY_VIEWS_SQL = """
@@ -109,7 +109,7 @@ def run_report_suite(spark: SparkSession, views: DataFrame, out_dir: str) -> Dat
 
     Each report's (small) result is written to ``out_dir/results`` as it
     finishes, so the timing covers the full computation and nothing passes
-    through the driver; run times go to ``out_dir/timings`` as JSON lines.
+    through the Spark driver; run times go to ``out_dir/timings`` as JSON lines.
     """
     timings = []
     for name, report in reports.REPORTS.items():

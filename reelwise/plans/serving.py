@@ -11,7 +11,7 @@ from reelwise.settings import NIL_UUID, new_work_dir
 from reelwise.sources import history as history_io
 from reelwise.sources.tables import read_table, write_quarantine
 
-# Reference queries (DuckDB dialect) stating what each job returns.
+# SQL (DuckDB dialect) stating what each job returns; the tests compare against it.
 LATEST_PER_USER_SQL = """
 SELECT user_id, run_id, doc_id, movies_id FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY run_id DESC, doc_id DESC) AS rn

@@ -1,6 +1,6 @@
-"""Portable SQL fragments for the reference queries kept beside each job.
+"""Portable SQL fragments for the expected-result queries kept beside each job.
 
-The reference queries state in plain SQL (DuckDB dialect) what a job returns;
+These queries state in plain SQL (DuckDB dialect) what a job returns;
 the tests run them on the same tables and compare. These helpers spell the
 few expressions that need more than one line in SQL.
 """

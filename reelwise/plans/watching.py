@@ -23,7 +23,7 @@ from reelwise.plans.stages import (
 from reelwise.settings import new_work_dir
 from reelwise.sources.tables import read_table
 
-# Reference queries (DuckDB dialect) stating what each job returns.
+# SQL (DuckDB dialect) stating what each job returns; the tests compare against it.
 WATCH_TIME_SQL = sql_expr.watch_time_sql(canonical=False)
 
 WATCH_TIME_STAGE_SQL = f"SELECT * FROM ({sql_expr.watch_time_sql(canonical=True)}) w WHERE metric >= 0"

@@ -1,4 +1,4 @@
-"""Progress reports against reference SQL, on the table and on hand-made rows."""
+"""Progress reports against SQL stating the expected rows, on the table and on hand-made rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Watch time, ratio stages and the anonymous list against reference SQL."""
+"""Watch time, ratio stages and the anonymous list against SQL stating the expected rows."""
 
 from __future__ import annotations
 
