@@ -53,3 +53,28 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` on ``total_cores``.
+
+    Pass them to ``SparkSession.builder.config(map=...)``. Shuffles start with
+    about one partition per ``partition_bytes`` of input (at least two waves
+    of tasks) and adaptive execution coalesces small ones, splits skewed join
+    partitions and turns joins with small measured sides into broadcasts.
+    Streaming state lives in RocksDB so that per-pair watch-time state can
+    exceed executor memory.
+    """
+    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
