@@ -15,14 +15,17 @@ to a quarantine folder.
 The streaming path is a Structured Streaming query per output (event table,
 quarantine) with its own checkpoint: the source offsets and the file sink's
 commit log make each message land exactly once, also across restarts. The
-batch path appends only messages whose id is not yet in the table.
+batch path keeps a small load log of committed offsets for the same effect.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.functions import events as ev
@@ -98,6 +101,23 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ batch
 
 
+LOAD_LOG = T.StructType([
+    T.StructField("load_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("max_offset", T.LongType()),
+])
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(LOAD_LOG).json(log_path)
+    except Exception:
+        return None
+
+
 def load_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -106,28 +126,71 @@ def load_batch(
     now: Column | None = None,
     zone: str = PARTITION_ZONE,
 ) -> None:
-    """Append valid messages not yet in the event table; quarantine the rest.
+    """Append valid messages not yet loaded to the event table; quarantine the rest.
 
-    A message's id is a function of its position, so "already loaded" is an
-    anti join on ``id`` against the table (only the id column is read). A
-    rerun over the same messages therefore appends nothing.
+    Each load reads what the topic holds, so a topic partition is loaded as
+    a growing prefix of offsets. A small load log next to the table
+    (``_loads``, hidden from readers of the table) records per load an
+    intent (load id and ingest day) before writing and, after writing, the
+    highest offset taken from every topic partition:
+
+    * messages at or below a committed offset are skipped (a broadcast join
+      with one row per topic partition), so a rerun adds nothing;
+    * if an earlier load wrote rows but never committed (it failed in
+      between), its rows are found by an anti join on ``id`` limited to that
+      load's day partitions, so nothing is written twice.
+
+    The ingest time is evaluated once, so all rows of a load share it.
     """
-    # both outputs come from one pass of the checks: keep the checked rows
-    checked = with_checks(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, rejected = to_event_rows(messages, now, zone, checked=checked)
-    existing = _existing_ids(spark, table_path)
-    if existing is not None:
-        rows = rows.join(existing, "id", "left_anti")
+    log_path = f"{table_path.rstrip('/')}/_loads"
+    load_id = uuid.uuid4().hex
+    clock = ingest_clock() if now is None else F.date_trunc("second", now)
+    stamp = spark.range(1).select(clock.alias("t"), ev.day_key(clock, zone).alias("d")).first()
+    created = F.lit(stamp["t"]).cast("timestamp")
+
+    log = _read_log(spark, log_path)
+    fresh = messages
+    pending_days: list[int] = []
+    if log is not None:
+        committed = (
+            log.where(F.col("status") == "committed")
+            .groupBy("topic", "partition")
+            .agg(F.max("max_offset").alias("_done"))
+        )
+        # one row per topic partition: a bounded broadcast
+        fresh = (
+            messages.join(F.broadcast(committed), ["topic", "partition"], "left")
+            .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done")))
+            .drop("_done")
+        )
+        intents = log.where(F.col("status") == "intent").select("load_id", "day")
+        done = log.where(F.col("status") == "committed").select("load_id").distinct()
+        pending_days = sorted({
+            r["day"] for r in intents.join(done, "load_id", "left_anti").collect()
+        })
+
+    spark.createDataFrame(
+        [(load_id, "intent", stamp["d"], None, None, None)], LOAD_LOG
+    ).coalesce(1).write.mode("append").json(log_path)
+
+    checked = with_checks(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, rejected = to_event_rows(fresh, created, zone, checked=checked)
+    if pending_days:
+        written = (
+            spark.read.schema(EVENT_TABLE).parquet(table_path)
+            .where(F.col("day").isin(pending_days))
+            .select("id")
+        )
+        rows = rows.join(written, "id", "left_anti")
     rows.select(*EVENT_COLUMNS).write.mode("append").partitionBy("day").parquet(table_path)
     rejected.write.mode("append").parquet(quarantine_path)
-    checked.unpersist()
-
 
-def _existing_ids(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(EVENT_TABLE).parquet(table_path).select("id")
-    except Exception:
-        return None
+    offsets = checked.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+    offsets.select(
+        F.lit(load_id).alias("load_id"), F.lit("committed").alias("status"),
+        F.lit(stamp["d"]).cast("int").alias("day"), "topic", "partition", "max_offset",
+    ).coalesce(1).write.mode("append").json(log_path)
+    checked.unpersist()
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -210,3 +210,21 @@ def test_publish_matches_sql(spark, sf001):
     got = sorted((bytes(r.key), bytes(r.value)) for r in ingesting.event_topic_publish(spark, sf001).collect())
     want = sorted((bytes(k), bytes(v)) for k, v in duckdb_over(sf001).execute(ingesting.EVENT_TOPIC_PUBLISH_SQL).fetchall())
     assert got == want
+
+
+def test_batch_ingest_recovers_from_an_uncommitted_load(spark, sf001, tmp_path):
+    msgs = spark.read.schema(PLAYBACK_MESSAGES).parquet(f"{sf001}/playback_messages.parquet")
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    now = F.lit(datetime.datetime(2024, 4, 2, 10, 0, 0, tzinfo=datetime.timezone.utc)).cast("timestamp")
+    # a load that wrote its intent and part of its rows, then stopped before committing
+    spark.createDataFrame([("crashed", "intent", 20240402, None, None, None)], ingest.LOAD_LOG) \
+        .write.mode("append").json(f"{table}/_loads")
+    rows, _ = ingest.to_event_rows(msgs.where("offset % 2 = 0"), now)
+    rows.select(*ingest.EVENT_COLUMNS).write.mode("append").partitionBy("day").parquet(table)
+    ingest.load_batch(spark, msgs, table, quarantine, now)
+    loaded = ingest.read_event_table(spark, table)
+    valid = ingest.validate_messages(msgs).where("valid").count()
+    assert loaded.count() == valid
+    assert loaded.select("id").distinct().count() == valid
+    ingest.load_batch(spark, msgs, table, quarantine, now)
+    assert ingest.read_event_table(spark, table).count() == valid
