@@ -182,7 +182,12 @@ def load_batch(
             .select("id")
         )
         rows = rows.join(written, "id", "left_anti")
-    rows.select(*EVENT_COLUMNS).write.mode("append").partitionBy("day").parquet(table_path)
+    # files sorted by id inside each day give row groups tight id ranges,
+    # so lookups by id skip most of them (a local sort, no shuffle)
+    (
+        rows.select(*EVENT_COLUMNS).sortWithinPartitions("day", "id")
+        .write.mode("append").partitionBy("day").parquet(table_path)
+    )
     rejected.write.mode("append").parquet(quarantine_path)
 
     offsets = checked.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
