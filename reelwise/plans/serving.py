@@ -61,10 +61,20 @@ def history_find(spark: SparkSession, data_dir: str, user_id: str = NIL_UUID, li
 
 
 def run_lookup(requests: DataFrame, history: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Answer valid requests from the history; malformed ids go to quarantine.
+
+    Only the documents of requested users (and of the anonymous user) are
+    aggregated: the history is first semi-joined to the requested ids, which
+    adaptive execution broadcasts when the batch of requests is small.
+    """
     valid, rejected = lookup.validate_requests(requests)
     if rejected is not None and quarantine_path:
         write_quarantine(rejected, quarantine_path)
-    return lookup.answer(valid, lookup.latest_per_user(history))
+    wanted = valid.select(F.col("requested_user_id").alias("user_id")).unionByName(
+        valid.sparkSession.createDataFrame([(NIL_UUID,)], "user_id string")
+    ).distinct()
+    relevant = history.join(wanted, "user_id", "left_semi")
+    return lookup.answer(valid, lookup.latest_per_user(relevant))
 
 
 def recs_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
