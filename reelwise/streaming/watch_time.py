@@ -6,7 +6,9 @@ per pair in the state store (checkpointed, so it survives restarts). In
 batch of changes is stored under its batch id (overwriting that batch's
 folder, so a replayed batch writes the same files again). The current table
 is the newest stored version of every pair, which :func:`current_watch_time`
-reads and :func:`compact` can rewrite as one snapshot.
+reads. Every ``compact_every`` batches the query folds the current table into
+a snapshot (``snapshots/upto=N``), so a read touches one snapshot plus the
+changes written after it, however long the stream has run.
 
 No watermark is used: a late event for an old pair must still change it, so
 state holds one small row per pair seen. Use the RocksDB state store provider
@@ -55,6 +57,7 @@ def start(
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the query that upserts changed pairs into ``table_path``."""
 
@@ -64,6 +67,8 @@ def start(
             .write.mode("overwrite")
             .parquet(f"{table_path}/updates/batch_id={batch_id}")
         )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot(changed.sparkSession, table_path, batch_id)
 
     writer = (
         running_watch_time(events)
@@ -78,14 +83,48 @@ def start(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    """Highest ``upto`` among the snapshot folders (a directory listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table_path}/snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len("upto="):]))
+    return max(found) if found else None
+
+
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """Stored versions newer than the latest snapshot, plus that snapshot."""
+    upto = _latest_snapshot(spark, table_path)
+    updates = spark.read.schema(UPDATES).parquet(f"{table_path}/updates")
+    if upto is None:
+        return updates
+    base = spark.read.schema(UPDATES).parquet(f"{table_path}/snapshots/upto={upto}")
+    # partition pruning on batch_id skips every change already in the snapshot
+    return base.unionByName(updates.where(F.col("batch_id") > upto))
+
+
 def current_watch_time(spark: SparkSession, table_path: str) -> DataFrame:
     """Newest stored metric of every pair (one row per pair)."""
-    updates = spark.read.schema(UPDATES).parquet(f"{table_path}/updates")
     newest = F.max_by(F.col("metric"), F.col("batch_id"))
-    return updates.groupBy("user_id", "movie_id").agg(newest.alias("metric"))
+    return (
+        _versions(spark, table_path)
+        .groupBy("user_id", "movie_id")
+        .agg(newest.alias("metric"))
+    )
 
 
-def compact(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the current table as one snapshot and return it read back."""
-    current_watch_time(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+def snapshot(spark: SparkSession, table_path: str, upto: int) -> None:
+    """Fold every change up to batch ``upto`` into ``snapshots/upto=<upto>``."""
+    versions = _versions(spark, table_path).where(F.col("batch_id") <= upto)
+    folded = versions.groupBy("user_id", "movie_id").agg(
+        F.max_by(F.col("metric"), F.col("batch_id")).alias("metric"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    folded.write.mode("overwrite").parquet(f"{table_path}/snapshots/upto={upto}")
