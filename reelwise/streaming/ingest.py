@@ -2,7 +2,7 @@
 
 One transform, :func:`to_event_rows`, serves both paths:
 
-1. validate each message (rules in :func:`reelwise.functions.events.validation_errors`);
+1. validate each message (rules in :func:`reelwise.functions.events.with_message_checks`);
 2. only then apply defaults (type ``viewed``, timestamp = ingest time);
 3. flatten: key -> ``user_id``, ``event.*`` -> ``event_type, event_timestamp``;
 4. add ``id`` (UUIDv5 of the message's topic/partition/offset, so a replay
@@ -118,6 +118,17 @@ def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
         return None
 
 
+def _ids_in_days(spark: SparkSession, table_path: str, days: list[int]) -> DataFrame | None:
+    """Ids already stored in the given day partitions (pruned scan), if any."""
+    if not days:
+        return None
+    try:
+        table = spark.read.schema(EVENT_TABLE).parquet(table_path)
+    except Exception:
+        return None
+    return table.where(F.col("day").isin(days)).select("id")
+
+
 def load_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -175,12 +186,8 @@ def load_batch(
 
     checked = with_checks(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     rows, rejected = to_event_rows(fresh, created, zone, checked=checked)
-    if pending_days:
-        written = (
-            spark.read.schema(EVENT_TABLE).parquet(table_path)
-            .where(F.col("day").isin(pending_days))
-            .select("id")
-        )
+    written = _ids_in_days(spark, table_path, pending_days)
+    if written is not None:
         rows = rows.join(written, "id", "left_anti")
     # files sorted by id inside each day give row groups tight id ranges,
     # so lookups by id skip most of them (a local sort, no shuffle)
