@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelwise.operators import engagement
@@ -87,3 +89,36 @@ def test_last_position_tie_breaks(spark):
         "event_timestamp long",
     ).withColumn("created_at", F.timestamp_seconds(F.lit(1_700_000_000)))
     assert engagement.watch_time(df).collect()[0].metric == 30
+
+
+def _brute_watch_time(rows):
+    """Plain-Python signed-sum watch time, for comparison."""
+    out = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        mine = [r for r in rows if (r[0], r[1]) == key]
+        net = sum(r[2] if r[3] == "stopped" else -r[2] if r[3] == "starting" else 0 for r in mine)
+        last = max(mine, key=lambda r: (r[5], r[4], r[2]))[2]
+        out[key] = float(net if net > 0 else last + net)
+    return out
+
+
+_event = st.tuples(
+    st.sampled_from(["u1", "U1", "u2"]), st.sampled_from(["7", "m", "8A7BA04E-23F8-42CB-9BD3-CBEA133D7C79"]),
+    st.integers(-5, 100), st.sampled_from(["starting", "stopped", "viewed", "Stopped", "paused"]),
+    st.integers(0, 3), st.integers(0, 3),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(_event, min_size=1, max_size=60))
+def test_watch_time_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(
+        [(f"e{i}", u, m, f, t, ts, c) for i, (u, m, f, t, ts, c) in enumerate(rows)],
+        "id string, user_id string, movie_id string, frame_time long, event_type string, "
+        "event_timestamp long, c int",
+    ).withColumn("created_at", F.timestamp_seconds(F.col("c") + 1_700_000_000)).drop("c")
+    got = {(r.user_id, r.movie_id): r.metric for r in engagement.watch_time(df.repartition(3)).collect()}
+    assert got == _brute_watch_time([(u, m, f, t, ts, c) for u, m, f, t, ts, c in rows])
+    two_level = engagement.canonical_watch_time(df).collect()
+    direct = engagement.watch_time(engagement.canonical_events(df)).collect()
+    assert sorted(map(tuple, two_level)) == sorted(map(tuple, direct))
