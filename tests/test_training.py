@@ -147,3 +147,26 @@ def test_tuning_fails_without_finite_error(spark):
     validation = spark.createDataFrame([(7, 7, 1.0)], "user_idx int, movie_idx int, metric double")
     with pytest.raises(RuntimeError):
         model.tune(train, validation, [model.AlsParams()])
+
+
+def test_best_unseen_matches_brute_force_scoring(spark, sf0001):
+    import numpy as np
+
+    from reelwise.operators import recommend
+
+    rows = training.training(spark, sf0001)
+    enc = training.encode(rows)
+    fitted = model.fit(enc.coded)
+    got = {r.user_idx: list(r.movies) for r in recommend.best_unseen(fitted, enc.coded, 10).collect()}
+    users = {r.id: np.array(r.features, dtype=np.float32) for r in fitted.userFactors.collect()}
+    items = {r.id: np.array(r.features, dtype=np.float32) for r in fitted.itemFactors.collect()}
+    seen = {}
+    for r in enc.coded.collect():
+        seen.setdefault(r.user_idx, set()).add(r.movie_idx)
+    for u, uf in users.items():
+        scored = sorted((-float(np.dot(uf, f)), m) for m, f in items.items() if m not in seen.get(u, set()))
+        want = [m for _, m in scored[:10]]
+        if not want:
+            assert u not in got
+            continue
+        assert got[u] == want, u
