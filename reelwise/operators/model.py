@@ -7,6 +7,7 @@ non-negative mode, trained on integer-coded (user, movie, watch ratio) rows.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from itertools import product
 
@@ -124,24 +125,32 @@ def tune(
     validation: DataFrame,
     grid: list[AlsParams] | None = None,
     seed: int = DEFAULT_SEED,
+    parallelism: int = 4,
 ) -> list[dict]:
     """Fit every grid point on ``train`` and measure RMSE on ``validation``.
 
     Explicit ALS ignores ``alpha``, so settings that differ only in alpha are
-    fitted once and share the error. Returns one dict per trial, numbered in
-    grid order, with ``best`` set on the lowest finite RMSE (earliest on
-    ties). Raises when no trial has a finite error.
+    fitted once and share the error. Distinct settings are fitted from up to
+    ``parallelism`` threads, i.e. as concurrent Spark jobs (each fit is
+    seeded, so the outcome does not depend on the order). Returns one dict per
+    trial, numbered in grid order, with ``best`` set on the lowest finite
+    RMSE (earliest on ties). Raises when no trial has a finite error.
     """
     grid = grid or default_grid()
-    by_setting: dict[tuple, float] = {}
-    trials = []
-    for number, p in enumerate(grid):
-        key = (p.rank, p.regular, p.iter)
-        if key not in by_setting:
-            model = fit(train, p, seed)
-            value = rmse(score(model, validation)).first()["rmse"]
-            by_setting[key] = float("nan") if value is None else float(value)
-        trials.append({"trial": number, **asdict(p), "rmse": by_setting[key]})
+    settings = list(dict.fromkeys((p.rank, p.regular, p.iter) for p in grid))
+
+    def measure(key: tuple) -> float:
+        rank, regular, iters = key
+        fitted = fit(train, AlsParams(rank, regular, iters), seed)
+        value = rmse(score(fitted, validation)).first()["rmse"]
+        return float("nan") if value is None else float(value)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism), thread_name_prefix="als-fit") as pool:
+        by_setting = dict(zip(settings, pool.map(measure, settings)))
+    trials = [
+        {"trial": number, **asdict(p), "rmse": by_setting[(p.rank, p.regular, p.iter)]}
+        for number, p in enumerate(grid)
+    ]
     finite = [t for t in trials if math.isfinite(t["rmse"])]
     if not finite:
         raise RuntimeError("no tuning trial produced a finite validation error")
