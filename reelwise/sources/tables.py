@@ -87,11 +87,6 @@ METADATA_STAGE = T.StructType([
     T.StructField("duration", T.LongType()),
 ])
 
-RECOMMENDATIONS = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("movies_id", T.ArrayType(T.StringType())),
-])
-
 SCHEMAS = {
     "movie_frame": MOVIE_FRAME,
     "playback_messages": PLAYBACK_MESSAGES,

@@ -78,3 +78,11 @@ def test_approx_counts_large_sets(spark):
     got = {r.user_id: r.approx_movies_count for r in reports.approx_movies_per_user(big.unionByName(small)).collect()}
     assert abs(got[1] - 50_000) <= 0.05 * 50_000
     assert got[2] == 19
+
+
+def test_report_suite_records_run_times(spark, sf001, tmp_path):
+    views = spark.read.parquet(f"{sf001}/views_progress.parquet")
+    out = reporting.run_report_suite(spark, views, str(tmp_path / "suite"))
+    assert out.select("report").distinct().count() == 6
+    times = {t["report"]: t["seconds"] for t in reporting.timings_of(spark, str(tmp_path / "suite"))}
+    assert set(times) == set(reports.REPORTS) and all(v > 0 for v in times.values())
