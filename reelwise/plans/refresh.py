@@ -17,7 +17,7 @@ from reelwise.operators.model import AlsParams
 from reelwise.plans import serving
 from reelwise.plans.stages import StagePaths, run_ratio_stages, training_rows
 from reelwise.plans.training import build_lists
-from reelwise.settings import new_work_dir
+from reelwise.settings import model_store, new_work_dir
 from reelwise.sources.tables import read_table
 
 REFRESH_RUN_ID = 1005
@@ -45,7 +45,10 @@ def run_refresh(
 
 
 def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full recompute from raw events and catalog to a published history run."""
+    """Full recompute from raw events and catalog to a published history run.
+
+    Training uses the parameters a tuning run stored for these tables, if any.
+    """
     work = new_work_dir(spark, "refresh")
     return run_refresh(
         spark,
@@ -54,4 +57,5 @@ def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/history",
         REFRESH_RUN_ID,
         work,
+        stored_params=f"{model_store(spark, data_dir)}/als_trials",
     )

@@ -17,7 +17,7 @@ from reelwise.operators import dictionary, model, ranking, recommend
 from reelwise.plans import sql_expr
 from reelwise.plans.stages import StagePaths, training_rows
 from reelwise.plans.watching import watch_ratios
-from reelwise.settings import DEFAULT_SEED, TOP_N, new_work_dir
+from reelwise.settings import DEFAULT_SEED, TOP_N, model_store, new_work_dir
 
 _TRAINING_SQL = f"SELECT * FROM ({sql_expr.watch_ratio_sql()}) r WHERE metric IS NOT NULL"
 
@@ -153,8 +153,13 @@ def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tuning(spark: SparkSession, rows: DataFrame, out_dir: str,
-               grid: list[model.AlsParams] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Grid search on a seeded 60/40 split; stores and returns the trials table."""
+               grid: list[model.AlsParams] | None = None, seed: int = DEFAULT_SEED,
+               store: str | None = None) -> DataFrame:
+    """Grid search on a seeded 60/40 split; stores and returns the trials table.
+
+    The trials go to ``out_dir/als_trials`` and, when ``store`` is given, also
+    to ``store/als_trials`` where later training runs look for them.
+    """
     labelled = model.split(rows, seed=seed)
     enc = encode(labelled)
     coded = dictionary.encode_ids(labelled, enc.codes)
@@ -166,13 +171,16 @@ def run_tuning(spark: SparkSession, rows: DataFrame, out_dir: str,
     enc.release()
     frame = model.trials_frame(spark, trials)
     model.store_trials(frame, f"{out_dir}/als_trials")
+    if store:
+        model.store_trials(frame, f"{store}/als_trials")
     return spark.read.schema(frame.schema).json(f"{out_dir}/als_trials")
 
 
 def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 108-point grid search; the best trial is stored for later training."""
     out_dir = new_work_dir(spark, "als-tuning")
-    return run_tuning(spark, training(spark, data_dir), out_dir)
+    return run_tuning(spark, training(spark, data_dir), out_dir,
+                      store=model_store(spark, data_dir))
 
 
 def build_lists(
@@ -192,5 +200,10 @@ def build_lists(
 
 
 def recommend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training user's ten best unseen movies plus the anonymous list."""
-    return build_lists(spark, training(spark, data_dir))
+    """Each training user's ten best unseen movies plus the anonymous list.
+
+    Uses the parameters a tuning run stored for these tables, otherwise the
+    defaults.
+    """
+    stored = f"{model_store(spark, data_dir)}/als_trials"
+    return build_lists(spark, training(spark, data_dir), stored_params=stored)

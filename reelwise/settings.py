@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelwise/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where tuning results for the tables in ``data_dir`` are kept.
+
+    Stable across runs (unlike :func:`new_work_dir`), so a later training run
+    on the same tables finds the parameters a tuning run stored.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/reelwise/models/{key}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -170,3 +170,20 @@ def test_best_unseen_matches_brute_force_scoring(spark, sf0001):
             assert u not in got
             continue
         assert got[u] == want, u
+
+
+def test_stored_tuning_is_used_for_the_same_tables(spark, sf0001, tmp_path):
+    from reelwise.settings import model_store
+
+    store = model_store(spark, sf0001)
+    assert store == model_store(spark, sf0001 + "/")
+    assert store != model_store(spark, sf0001 + "x")
+    grid = [model.AlsParams(5, 1.0, 5, 10.0), model.AlsParams(10, 0.1, 5, 10.0)]
+    trials = training.run_tuning(spark, training.training(spark, sf0001), str(tmp_path), grid,
+                                 store=str(tmp_path / "store")).collect()
+    best = next(t for t in trials if t.best)
+    chosen = model.resolve_params(spark, None, str(tmp_path / "store" / "als_trials"))
+    assert chosen == model.AlsParams(best.rank, best.regular, best.iter, best.alpha)
+    assert model.resolve_params(spark, model.AlsParams(7, 2.0, 3, 1.0), str(tmp_path / "store" / "als_trials")) \
+        == model.AlsParams(7, 2.0, 3, 1.0)
+    assert model.resolve_params(spark, None, str(tmp_path / "missing")) == model.AlsParams()
