@@ -83,6 +83,11 @@ def answer(requests: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+# A JSON-style array whose elements are all quoted strings (either quote, with escapes).
+_QUOTED = r"""(?:"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*')"""
+_STRING_ARRAY = rf"^\s*\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*)?\]\s*$"
+
+
 def parse_list_text(text: Column) -> Column:
     """List text to ``array<string>``; null when it is not a JSON-style array.
 
@@ -90,9 +95,8 @@ def parse_list_text(text: Column) -> Column:
     accepted. Truncated text, trailing characters after the closing bracket
     and non-array values give null. Elements are kept exactly as written.
     """
-    t = F.trim(text)
     parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.when(t.startswith("[") & t.endswith("]"), parsed)
+    return F.when(text.rlike(_STRING_ARRAY), parsed)
 
 
 def list_to_text(movies: Column) -> Column:

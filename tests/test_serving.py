@@ -85,10 +85,12 @@ def test_import_matches_brute_force(spark, sf001):
 
 
 def test_import_odd_texts(spark):
-    texts = ["['a', 'b']", ' [ "x" ,  "y" ] ', '["a","b"', None, '{"a":1}', "[]", '["a"] junk']
+    # made-up list texts, including broken ones
+    texts = ["['a', 'b']", ' [ "x" ,  "y" ] ', '["a","b"', None, '{"a":1}', "[]", '["a"] junk',
+             "[1, 2]", '["it\'s", "a \\"q\\""]', "['A',\n 'b']"]
     df = spark.createDataFrame([("u", t) for t in texts], "user_id string, movies_id string")
     got = [r.movies_id for r in serving.import_lists(df).collect()]
-    assert got == [["a", "b"], ["x", "y"], None, None, None, [], None]
+    assert got == [["a", "b"], ["x", "y"], None, None, None, [], None, None, ["it's", 'a "q"'], ["A", "b"]]
 
 
 def test_validate_lists(spark):
