@@ -6,6 +6,7 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwise.operators import reports
@@ -119,7 +120,11 @@ def run_report_suite(spark: SparkSession, views: DataFrame, out_dir: str) -> Dat
         seconds = time.perf_counter() - started
         timings.append({"report": name, "seconds": round(seconds, 6)})
         log.info("report %s took %.3f s", name, seconds)
-    timing_rows = spark.createDataFrame(timings, "report string, seconds double")
+    # six literal rows built in the JVM
+    timing_rows = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(t["report"]).alias("report"), F.lit(t["seconds"]).cast("double").alias("seconds"))
+        for t in timings
+    ])))
     timing_rows.coalesce(1).write.mode("overwrite").json(f"{out_dir}/timings")
     return spark.read.schema(SUITE_SCHEMA).parquet(f"{out_dir}/results")
 

@@ -70,9 +70,8 @@ def run_lookup(requests: DataFrame, history: DataFrame, quarantine_path: str | N
     valid, rejected = lookup.validate_requests(requests)
     if rejected is not None and quarantine_path:
         write_quarantine(rejected, quarantine_path)
-    wanted = valid.select(F.col("requested_user_id").alias("user_id")).unionByName(
-        valid.sparkSession.createDataFrame([(NIL_UUID,)], "user_id string")
-    ).distinct()
+    anonymous = valid.sparkSession.range(1).select(F.lit(NIL_UUID).alias("user_id"))
+    wanted = valid.select(F.col("requested_user_id").alias("user_id")).unionByName(anonymous).distinct()
     relevant = history.join(wanted, "user_id", "left_semi")
     return lookup.answer(valid, lookup.latest_per_user(relevant))
 

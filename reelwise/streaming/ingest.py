@@ -180,9 +180,12 @@ def load_batch(
             r["day"] for r in intents.join(done, "load_id", "left_anti").collect()
         })
 
-    spark.createDataFrame(
-        [(load_id, "intent", stamp["d"], None, None, None)], LOAD_LOG
-    ).coalesce(1).write.mode("append").json(log_path)
+    # a one-row record built in the JVM (no Python worker needed)
+    spark.range(1).select(
+        F.lit(load_id).alias("load_id"), F.lit("intent").alias("status"),
+        F.lit(stamp["d"]).cast("int").alias("day"), F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("max_offset"),
+    ).write.mode("append").json(log_path)
 
     checked = with_checks(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     rows, rejected = to_event_rows(fresh, created, zone, checked=checked)
