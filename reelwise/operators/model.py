@@ -161,16 +161,20 @@ def tune(
 
 
 def trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
-    """The tuning trials (one row per grid point) as a DataFrame."""
+    """The tuning trials (one row per grid point) as a DataFrame, built in the JVM."""
     rows = [
-        (t["trial"], t["rank"], float(t["regular"]), t["iter"], float(t["alpha"]),
-         float(t["rmse"]), bool(t["best"]))
+        F.struct(
+            F.lit(t["trial"]).cast("int").alias("trial"),
+            F.lit(t["rank"]).cast("int").alias("rank"),
+            F.lit(float(t["regular"])).cast("double").alias("regular"),
+            F.lit(t["iter"]).cast("int").alias("iter"),
+            F.lit(float(t["alpha"])).cast("double").alias("alpha"),
+            F.lit(float(t["rmse"])).cast("double").alias("rmse"),
+            F.lit(bool(t["best"])).alias("best"),
+        )
         for t in trials
     ]
-    return spark.createDataFrame(
-        rows,
-        "trial int, rank int, regular double, iter int, alpha double, rmse double, best boolean",
-    )
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def store_trials(trials: DataFrame, path: str) -> None:
