@@ -37,11 +37,16 @@ def run_refresh(
     """One run; returns the stored documents ``run_id, user_id, movies_id``."""
     paths = StagePaths(work_dir)
     ratios = run_ratio_stages(spark, events, metadata, paths)
+    cached = []
     if demo_lists is not None:
         lists = demo_lists
     else:
-        lists = build_lists(spark, training_rows(ratios), params, stored_params)
-    return serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"))
+        lists = build_lists(spark, training_rows(ratios), params, stored_params, cached=cached)
+    stored = serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"))
+    # the run is written: training rows and codes are no longer needed
+    for enc in cached:
+        enc.release()
+    return stored
 
 
 def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

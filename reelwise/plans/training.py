@@ -190,10 +190,17 @@ def build_lists(
     stored_params: str | None = None,
     n: int = TOP_N,
     seed: int = DEFAULT_SEED,
+    cached: list[Encoded] | None = None,
 ) -> DataFrame:
-    """Personal lists from a fitted ALS model plus the anonymous row."""
+    """Personal lists from a fitted ALS model plus the anonymous row.
+
+    The result is lazy and reads cached training rows and codes; pass a list
+    as ``cached`` to receive them and release them once the lists are stored.
+    """
     chosen = model.resolve_params(spark, params, stored_params)
     enc = encode(rows)
+    if cached is not None:
+        cached.append(enc)
     fitted = model.fit(enc.coded, chosen, seed)
     personal = recommend.personal_lists(fitted, enc.coded, enc.codes, n)
     return recommend.with_anonymous(personal, recommend.anonymous_list(enc.rows, n))
