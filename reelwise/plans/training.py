@@ -109,11 +109,16 @@ class Encoded:
             df.unpersist()
 
 
-def encode(rows: DataFrame) -> Encoded:
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    codes = dictionary.id_dictionary(dictionary.distinct_ids(rows)).persist(
+def _codes(rows: DataFrame) -> DataFrame:
+    """Dense codes of the users and movies in ``rows``, kept for reuse."""
+    return dictionary.id_dictionary(dictionary.distinct_ids(rows)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+
+
+def encode(rows: DataFrame) -> Encoded:
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    codes = _codes(rows)
     coded = dictionary.encode_ids(rows, codes).select("user_idx", "movie_idx", "metric").persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -141,13 +146,13 @@ def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
     absent from the train split are dropped by the model.
     """
     rows = model.split(training(spark, data_dir), seed=DEFAULT_SEED)
-    enc = encode(rows)
-    coded = dictionary.encode_ids(rows, enc.codes)
-    train = coded.where(F.col("split") == "train")
+    codes = _codes(rows)
+    coded = dictionary.encode_ids(rows, codes)
+    train = coded.where(F.col("split") == "train").select("user_idx", "movie_idx", "metric")
     validation = coded.where(F.col("split") == "validation")
     fitted = model.fit(train, model.AlsParams())
     scored = model.score(fitted, validation)
-    return dictionary.decode_ids(scored, enc.codes).select(
+    return dictionary.decode_ids(scored, codes).select(
         "user_id", "movie_id", "metric", F.col("prediction").cast("double").alias("prediction")
     )
 
@@ -161,14 +166,14 @@ def run_tuning(spark: SparkSession, rows: DataFrame, out_dir: str,
     to ``store/als_trials`` where later training runs look for them.
     """
     labelled = model.split(rows, seed=seed)
-    enc = encode(labelled)
-    coded = dictionary.encode_ids(labelled, enc.codes)
-    train = coded.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    codes = _codes(labelled)
+    coded = dictionary.encode_ids(labelled, codes).select("user_idx", "movie_idx", "metric", "split")
+    train = coded.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
     validation = coded.where(F.col("split") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
     trials = model.tune(train, validation, grid, seed)
     train.unpersist()
     validation.unpersist()
-    enc.release()
+    codes.unpersist()
     frame = model.trials_frame(spark, trials)
     model.store_trials(frame, f"{out_dir}/als_trials")
     if store:
