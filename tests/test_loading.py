@@ -173,3 +173,15 @@ def test_watch_time_with_backfill_adds_rating_pairs(spark, sf001):
     # live pairs that no rating touches keep their value
     untouched = live.join(rated_pairs, ["user_id", "movie_id"], "left_anti")
     assert untouched.exceptAll(both).count() == 0
+
+
+def test_jdbc_truncating_overwrite_keeps_one_copy(spark, sf001):
+    views = spark.read.parquet(f"{sf001}/views_progress.parquet")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.write_batches(views, url, "vp", column_types="created TIMESTAMP", properties=props)
+    jdbc.write_batches(views, url, "vp", column_types="created TIMESTAMP", properties=props)
+    jdbc.write_batches(views, url, "vp", properties=props, mode="overwrite", truncate=True)
+    back = jdbc.lower_case_columns(jdbc.read_partitioned(spark, url, "vp", "id", 2, properties=props))
+    assert back.count() == views.count()
+    assert dict(back.dtypes)["created"] == "timestamp"
