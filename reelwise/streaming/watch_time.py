@@ -83,7 +83,7 @@ def start(
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+def latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
     """Highest ``upto`` among the snapshot folders (a directory listing)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{table_path}/snapshots")
@@ -101,7 +101,7 @@ def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
 
 def _versions(spark: SparkSession, table_path: str) -> DataFrame:
     """Stored versions newer than the latest snapshot, plus that snapshot."""
-    upto = _latest_snapshot(spark, table_path)
+    upto = latest_snapshot(spark, table_path)
     updates = spark.read.schema(UPDATES).parquet(f"{table_path}/updates")
     if upto is None:
         return updates

@@ -171,7 +171,7 @@ def test_stream_watch_time_equals_batch(spark, sf001, tmp_path):
         stream = streaming_watch_time.read_event_stream(spark, source, {"maxFilesPerTrigger": 1})
         q = streaming_watch_time.start(stream, table, ck, available_now=True, compact_every=2)
         q.awaitTermination()
-    assert streaming_watch_time._latest_snapshot(spark, table) is not None
+    assert streaming_watch_time.latest_snapshot(spark, table) is not None
     got = streaming_watch_time.current_watch_time(spark, table)
     want = watch_time(events)
     assert got.count() == want.count()
