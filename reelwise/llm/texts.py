@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,17 @@ def passes(column: pa.Array, limit: int = PASS_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
+def keep_rows(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for which ``keep`` is true of their text."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch.column(place))))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z turned into a-z."""
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)

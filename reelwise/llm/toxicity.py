@@ -127,23 +127,33 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
+def text_scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """How likely each text is toxic, from 0 to 1; null texts count as empty ones."""
+    wanted, weight = np.zeros(BUCKETS, bool), np.zeros(BUCKETS)
+    wanted[model.buckets], weight[model.buckets] = True, model.weights
+    sums = np.full(len(column), model.intercept)
+    for first, last, data, starts in texts.passes(column):
+        text, bucket = text_buckets(data, starts, wanted)
+        sums[first:last] += np.bincount(text, weight[bucket], last - first)
+    return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` as (doc_id, score) by the whole text of each row; null texts score as empty ones."""
+    """``docs`` as (doc_id, score) by the whole text of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, weight = np.zeros(BUCKETS, bool), np.zeros(BUCKETS)
-        wanted[model.buckets], weight[model.buckets] = True, model.weights
         for batch in batches:
-            sums = np.full(len(batch), model.intercept)
-            for first, last, data, starts in texts.passes(batch.column(1)):
-                text, bucket = text_buckets(data, starts, wanted)
-                sums[first:last] += np.bincount(text, weight[bucket], last - first)
-            result = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(result)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(text_scores(batch.column(1), model))],
+                                             ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    return texts.keep_rows(docs, lambda column: text_scores(column, model) < threshold)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labelled ones."""
     docs, labels = (texts.read(spark, data_dir, name) for name in ("documents", "labels"))
