@@ -26,7 +26,6 @@ MIN_COVERAGE = 0.8
 # Benchmark text that is sent to the executors at once; a longer benchmark takes several passes.
 BLOCK_BYTES = 32_000_000
 
-_BASE = np.uint64(0x100000001B3)
 _WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -39,11 +38,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     edges = starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(data))]
     first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(data), _BASE)]))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[:-1])])
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    shift = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(data), inverse)]))
-    hashes = texts.mix((sums[end] - sums[begin]) * shift[begin])
+    hashes = texts.slice_hashes(data, begin, end)
     return hashes, np.searchsorted(starts, begin, "right") - 1
 
 
@@ -52,7 +47,7 @@ def rolling(words: np.ndarray, owner: np.ndarray, n: int = MIN_WORDS) -> tuple[n
     size = max(0, len(words) - n + 1)
     hashed = np.zeros(size, np.uint64)
     for k in range(n):
-        hashed = hashed * _BASE + words[k:k + size]
+        hashed = hashed * texts.BASE + words[k:k + size]
     at = np.flatnonzero(owner[:size] == owner[n - 1:]) if size else np.zeros(0, np.int64)
     return at, hashed[at]
 

@@ -13,6 +13,9 @@ from reelwise.settings import table_path
 # Bytes of text that one numpy pass takes; a longer single text is a pass of its own.
 PASS_BYTES = 8_000_000
 
+# Base of the polynomial hashes; odd, so that powers of it can be divided out.
+BASE = np.uint64(0x100000001B3)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus, with the columns its files have."""
@@ -62,3 +65,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def slice_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of ``data``, from sums that roll over all of it once."""
+    def powers(base: int) -> np.ndarray:
+        return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(data), base, np.uint64)]))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers(int(BASE))[:-1])])
+    return mix((sums[end] - sums[begin]) * powers(pow(int(BASE), -1, 1 << 64))[begin])
