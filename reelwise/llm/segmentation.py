@@ -29,7 +29,7 @@ from reelwise.llm import texts
 
 SAMPLES = 2
 MODEL_NAME = "piece_bpe_32k.model"
-PASS_BYTES = 4_000_000
+PASS_BYTES = 8_000_000
 _SPACE = 32
 # The largest value that Gumbel noise takes when it is made of a 53-bit uniform number.
 _MOST_NOISE = 37.0
@@ -69,8 +69,8 @@ class Pieces:
         steps = np.array([node * 256 + byte for node, byte in trie])
         order = np.argsort(steps)
         weight = 1 / (ranks + 10.0)
-        return cls(steps[order], np.array(list(trie.values()))[order], np.array(ends),
-                   np.log(weight / weight.sum()), byte_piece)
+        return cls(steps[order].astype(np.int32), np.array(list(trie.values()), np.int32)[order], np.array(ends, np.int32),
+                   np.log(weight / weight.sum()), byte_piece.astype(np.int32))
 
 
 class Lattice:
@@ -78,37 +78,39 @@ class Lattice:
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, pieces: Pieces):
         """``ends`` has the end of the word for every byte of ``data``."""
-        at, node, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        ends = ends.astype(np.int32)
+        at, node, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), []
         length = 0
         while len(at):
-            step = node * 256 + data[at + length]
+            step = node * np.int32(256) + data[at + length]
             place = np.minimum(np.searchsorted(pieces.steps, step), len(pieces.steps) - 1)
             known = pieces.steps[place] == step
             at, node, length = at[known], pieces.next[place[known]], length + 1
             whole = pieces.piece[node] >= 0
-            found.append((at[whole], np.full(whole.sum(), length), pieces.piece[node[whole]]))
+            found.append((at[whole], np.full(whole.sum(), length, np.int32), pieces.piece[node[whole]]))
             inside = at + length < ends[at]
             at, node = at[inside], node[inside]
-        start, length, piece = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        start, length, piece = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int32)] * 3
         # Characters that no piece spells are written byte by byte.
-        lead = np.flatnonzero((data & 0xC0) != 0x80)
+        lead = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
         width = np.diff(np.append(lead, len(data)))
-        char = np.repeat(np.arange(len(lead)), width)
+        char = np.repeat(np.arange(len(lead), dtype=np.int32), width)
         spelled = np.zeros(len(lead), bool)
         spelled[char[start[length == width[char[start]]]]] = True
-        raw = np.flatnonzero(~spelled[char])
+        raw = np.flatnonzero(~spelled[char]).astype(np.int32)
         start = np.concatenate([start, raw])
-        self.length = np.concatenate([length, np.ones(len(raw), np.int64)])
+        self.length = np.concatenate([length, np.ones(len(raw), np.int32)])
         self.piece = np.concatenate([piece, pieces.byte_piece[data[raw]]])
         order = np.argsort(start, kind="stable")
         self.start = start = start[order]
         self.length, self.piece = self.length[order], self.piece[order]
-        self.first = np.searchsorted(start, np.arange(len(data) + 1))
+        self.first = np.append(0, np.cumsum(np.bincount(start, minlength=len(data))))
 
         # Total probability of all ways from each byte to the end of its word, the last bytes first.
         rest, weight = np.full(len(data) + 1, -np.inf), np.zeros(len(start))
         away = ends[start] - start
-        order = np.argsort(away, kind="stable")
+        short = away.max(initial=0) < 2 ** 16  # numpy sorts short integers much faster
+        order = np.argsort(away.astype(np.uint16) if short else away, kind="stable")
         cuts = np.flatnonzero(np.diff(away[order])) + 1
         for edges in np.split(order, cuts) if len(order) else ():
             to = start[edges] + self.length[edges]
@@ -134,7 +136,7 @@ class Lattice:
 def _uniform(key: np.ndarray | np.uint64, sample: int, place: np.ndarray, use: int) -> np.ndarray:
     """Numbers above 0 and below 1 that depend on nothing but the arguments."""
     salt = np.uint64((sample * 4 + use) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
-    mixed = texts.mix(texts.mix(place.astype(np.uint64) + salt) ^ key)
+    mixed = texts.mix((place.astype(np.uint64) + salt) * np.uint64(0xD1342543DE82EF95) ^ key)
     return ((mixed >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
 
 
@@ -144,7 +146,7 @@ def _branches(logq: np.ndarray, aside: np.ndarray, before: float, bound: float,
 
     ``logq`` has the path's edges, ``aside`` the probability of the other edges at each node.
     """
-    take = 64
+    take = 256
     while True:
         head = logq[:take]
         prefix = before + np.cumsum(head) - head
@@ -239,8 +241,10 @@ def sample_texts(data: np.ndarray, starts: np.ndarray, keys: np.ndarray, pieces:
         if not len(member):
             break
         used = np.flatnonzero(path >= 0)
-        counts = np.bincount(np.searchsorted(starts, used, "right") - 1, minlength=n)
-        logp = np.bincount(np.searchsorted(starts, used, "right") - 1, lattice.logq[path[used]], n)
+        cuts = np.searchsorted(used, starts)
+        counts = np.diff(cuts)
+        sums = np.append(0, np.cumsum(lattice.logq[path[used]]))
+        logp = np.minimum(np.diff(sums[cuts]), 0)
         over = np.minimum(logp - threshold, 700)
         with np.errstate(divide="ignore"):
             inclusion = np.where(over < -30, over, np.log(-np.expm1(-np.exp(over))))
