@@ -26,21 +26,6 @@ MIN_COVERAGE = 0.8
 # Benchmark text that is sent to the executors at once; a longer benchmark takes several passes.
 BLOCK_BYTES = 32_000_000
 
-_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-
-
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word and the text it is in; words are runs of letters and digits."""
-    inside = _WORD[data]
-    first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
-    edges = starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(data))]
-    first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = texts.slice_hashes(data, begin, end)
-    return hashes, np.searchsorted(starts, begin, "right") - 1
-
 
 def rolling(words: np.ndarray, owner: np.ndarray, n: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all runs of ``n`` words within one text, and their hashes."""
@@ -83,7 +68,7 @@ class Benchmark:
         self.ids = ids
         words, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for first, _, data, starts in texts.passes(pc.utf8_lower(pa.array(items, pa.string()))):
-            found, item = word_hashes(data, starts)
+            found, item = texts.word_hashes(data, starts)
             words.append(found)
             owner.append(item + first)
         self.words, self.owner = np.concatenate(words), np.concatenate(owner)
@@ -95,7 +80,7 @@ class Benchmark:
     def leaks(self, column: pa.Array, min_coverage: float) -> Iterator[tuple[int, int, float, list]]:
         """(row, item, coverage, tiles) for every text of the column that holds an item."""
         for first, _, data, starts in texts.passes(pc.utf8_lower(column)):
-            words, owner = word_hashes(data, starts)
+            words, owner = texts.word_hashes(data, starts)
             at, hashed = rolling(words, owner)
             low = np.searchsorted(self.hashed, hashed)
             hit = np.flatnonzero(self.hashed[np.minimum(low, len(self.hashed) - 1)] == hashed) if len(self.hashed) else []

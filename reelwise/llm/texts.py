@@ -16,6 +16,9 @@ PASS_BYTES = 8_000_000
 # Base of the polynomial hashes; odd, so that powers of it can be divided out.
 BASE = np.uint64(0x100000001B3)
 
+# Bytes that words are made of: letters, digits and whatever isn't ASCII.
+_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus, with the columns its files have."""
@@ -73,3 +76,16 @@ def slice_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
         return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(data), base, np.uint64)]))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers(int(BASE))[:-1])])
     return mix((sums[end] - sums[begin]) * powers(pow(int(BASE), -1, 1 << 64))[begin])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word and the text it is in; words are runs of letters and digits."""
+    inside = _WORD[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(data))]
+    first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
+    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    hashes = slice_hashes(data, begin, end)
+    return hashes, np.searchsorted(starts, begin, "right") - 1
