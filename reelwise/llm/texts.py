@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.settings import table_path
 
 # Bytes of text that one numpy pass takes; a longer single text is a pass of its own.
-PASS_BYTES = 8_000_000
+PASS_BYTES = 2_000_000
 
 # Base of the polynomial hashes; odd, so that powers of it can be divided out.
 BASE = np.uint64(0x100000001B3)

@@ -25,6 +25,8 @@ BUCKETS = 1 << 20
 TRAINING_ROWS = 20_000
 # N-grams that the classifier weighs: those whose ratio differs most significantly from even.
 FEATURES = 4096
+# Bytes of text that one numpy pass takes.
+PASS_BYTES = 1_000_000
 SMOOTHING = 1.0
 THRESHOLD = 0.3
 # Of four equal parts of the documents, chosen by a hash of the id, one is held out of training.
@@ -63,7 +65,8 @@ def text_buckets(data: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None
             if wanted is not None:
                 inside &= wanted[bucket]
             found.append(text[:len(bucket)][inside] * BUCKETS + bucket[inside])
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    pairs = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
     return pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -73,7 +76,7 @@ def _document_counts(rows: DataFrame) -> DataFrame:
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             label = batch.column(1).to_numpy()
-            for first, _, data, starts in texts.passes(batch.column(0)):
+            for first, _, data, starts in texts.passes(batch.column(0), PASS_BYTES):
                 text, bucket = text_buckets(data, starts)
                 for kind in (0, 1):
                     counts[kind] += np.bincount(bucket[label[first + text] == kind], minlength=BUCKETS)
@@ -113,7 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, starts in texts.passes(batch.column(0)):
+            for first, last, data, starts in texts.passes(batch.column(0), PASS_BYTES):
                 text, bucket = text_buckets(data, starts, wanted)
                 ends = np.searchsorted(text, np.arange(last - first + 1)).astype(np.int32)
                 found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.searchsorted(buckets, bucket)))
@@ -132,7 +135,7 @@ def text_scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     wanted, weight = np.zeros(BUCKETS, bool), np.zeros(BUCKETS)
     wanted[model.buckets], weight[model.buckets] = True, model.weights
     sums = np.full(len(column), model.intercept)
-    for first, last, data, starts in texts.passes(column):
+    for first, last, data, starts in texts.passes(column, PASS_BYTES):
         text, bucket = text_buckets(data, starts, wanted)
         sums[first:last] += np.bincount(text, weight[bucket], last - first)
     return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
