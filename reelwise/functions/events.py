@@ -59,6 +59,8 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
     A member's JSON type is null when it is absent and ``VOID`` when it is an
     explicit JSON null.
     """
+    # a repeated member keeps its last value, as JSON parsers commonly do
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = messages.columns
     text = message_text(F.col(value))
     parsed = messages.select("*", text.alias("_text"), F.try_parse_json(text).alias("_v"))
@@ -67,6 +69,8 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
         *keep, "_text", F.col("_v").isNull().alias("_no_json"), is_object(v).alias("_obj"),
         *[F.schema_of_variant(_member(v, path)).alias(f"_{p}_t") for p, path in _MEMBERS],
         F.try_variant_get(v, "$.movie_id", "string").alias("_mid_s"),
+        # parsing drops the fraction of 1.0, so whether a number is an integer shows in the text only
+        F.get_json_object("_text", "$.movie_id").rlike("^-?[0-9]+\\z").alias("_mid_int"),
         F.try_variant_get(v, "$.frame_time", "bigint").alias("_ft_l"),
         F.try_variant_get(v, "$.frame_time", "string").alias("_ft_s"),
         F.try_variant_get(v, "$.event.type", "string").alias("_et_s"),
@@ -88,7 +92,7 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
     typed = looked_up.select(
         *keep, "_text", "_no_json", "_obj", "_mid_t", "_ft_t", "_ev_t", "_et_t", "_ets_t",
         ev_obj.alias("_ev_obj"),
-        F.when(obj & ((mid_t == "STRING") | mid_t.rlike(_INT_TYPE)), F.col("_mid_s")).alias("_movie_id"),
+        F.when(obj & ((mid_t == "STRING") | (mid_t.rlike(_INT_TYPE) & F.col("_mid_int"))), F.col("_mid_s")).alias("_movie_id"),
         F.when(obj, whole("ft")).alias("_frame_time"),
         F.when(ev_obj & (F.col("_et_t") == "STRING"), F.col("_et_s")).alias("_event_type"),
         F.when(ev_obj, whole("ets")).alias("_event_timestamp"),

@@ -24,7 +24,7 @@ def uuid_hex(c: Column | str) -> Column:
     """
     x = F.replace(F.replace(_col(c), F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
     x = F.replace(F.regexp_replace(x, r"^[{}]+|[{}]+$", ""), F.lit("-"), F.lit(""))
-    return F.regexp_extract(x, "^([0-9a-fA-F]{32})$", 1)
+    return F.regexp_extract(x, r"^([0-9a-fA-F]{32})\z", 1)
 
 
 def is_uuid(c: Column | str) -> Column:
@@ -45,6 +45,14 @@ def normalize_uuid(c: Column | str) -> Column:
     return F.when(h != "", hyphenate(h))
 
 
+def one_spelling(c: Column | str) -> Column:
+    """UUIDs in lower-case hyphenated form, other ids unchanged.
+
+    Applied before canonical ids, it makes all spellings of a UUID one id.
+    """
+    return F.coalesce(normalize_uuid(c), _col(c))
+
+
 def uuid5(name: Column | str, namespace: str = ID_NAMESPACE) -> Column:
     """Name-based UUID (version 5, SHA-1) of the UTF-8 bytes of ``name``.
 

@@ -6,6 +6,8 @@ recomputed partition after a lost executor) draws the same values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +39,22 @@ def split_null_ratings(ratings: DataFrame, policy: str = "quarantine"):
     return apply_policy(ratings, errors_of((F.col("rating").isNull(), "rating is missing")), policy)
 
 
-def ratings_to_events(ratings: DataFrame, load_time: Column, seed: int = 1001) -> DataFrame:
+def ratings_to_events(ratings: DataFrame, load_time: Column, seed: int = 1001,
+                      load_id: str | None = None) -> DataFrame:
     """Each rating becomes a ``starting`` and a ``stopped`` event.
 
     start = 60 * a with a in 0..10; stop = floor(n * b * 216000 + start) with
     n the normalised rating and b in 1..3. Ids are canonical ids of the
     legacy numbers; both events carry the load time. Ids of the events are
-    derived from the load time and the row's position in its input split, so
-    repeated rating rows still get distinct ids.
+    derived from ``load_id`` (by default a new one for each call) and the row's
+    position in its input split, so repeated rows and loads get distinct ids.
     """
     a = hash_int(*_row_draw_inputs(), seed=seed, low=START_STEPS[0], high=START_STEPS[1])
     b = hash_int(*_row_draw_inputs(), seed=seed + 1, low=LENGTH_FACTORS[0], high=LENGTH_FACTORS[1])
     start = (a * START_STEP).cast("long")
     stop = F.floor(normalized_rating(F.col("rating")) * b * LENGTH_UNIT + start).cast("long")
     created = F.date_trunc("second", load_time)
-    row_key = F.concat_ws("/", F.lit("backfill"), F.unix_seconds(created).cast("string"),
+    row_key = F.concat_ws("/", F.lit("backfill"), F.lit(load_id or uuid.uuid4().hex),
                           F.monotonically_increasing_id().cast("string"))
     pairs = ratings.select(
         row_key.alias("row_key"),
@@ -74,15 +77,15 @@ def ratings_to_events(ratings: DataFrame, load_time: Column, seed: int = 1001) -
     )
 
 
-def ratings_to_views(ratings: DataFrame, load_time: Column, seed: int = 1001) -> DataFrame:
+def ratings_to_views(ratings: DataFrame, load_time: Column, seed: int = 1001, first_id: int = 0) -> DataFrame:
     """Report rows: ratings plus a synthetic playhead in 1..7200 and the load time.
 
     ``id`` is unique per row (partition number in the high bits, position in
-    the low bits), without a shuffle.
+    the low bits), without a shuffle, and not below ``first_id``.
     """
     frame = hash_int(*_row_draw_inputs(), seed=seed, low=FRAME_RANGE[0], high=FRAME_RANGE[1])
     return ratings.select(
-        F.monotonically_increasing_id().alias("id"),
+        (F.monotonically_increasing_id() + first_id).alias("id"),
         "user_id",
         "movie_id",
         "rating",
@@ -92,7 +95,7 @@ def ratings_to_views(ratings: DataFrame, load_time: Column, seed: int = 1001) ->
 
 
 def ratings_to_views_by_position(
-    ratings: DataFrame, load_time: Column, frame_position: int = 3
+    ratings: DataFrame, load_time: Column, frame_position: int = 3, first_id: int = 0
 ) -> DataFrame:
     """String-id report rows from columns 1, 2 and ``frame_position + 1`` of the input.
 
@@ -101,7 +104,7 @@ def ratings_to_views_by_position(
     """
     cols = ratings.columns
     return ratings.select(
-        F.monotonically_increasing_id().alias("id"),
+        (F.monotonically_increasing_id() + first_id).alias("id"),
         F.col(cols[0]).cast("string").alias("user_id"),
         F.col(cols[1]).cast("string").alias("movie_id"),
         F.col(cols[frame_position]).cast("long").alias("movie_frame"),

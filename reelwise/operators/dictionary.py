@@ -15,26 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.settings import new_work_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def dense_index(
-    df: DataFrame, order_col: str, out_col: str = "idx", partitions: int | None = None,
-    group_col: str | None = None,
-) -> DataFrame:
-    """Adds ``out_col``: 0-based position of each row in ``order_col`` order.
+def _ranges(df: DataFrame, keys: list[str], group_col: str | None = None, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Sorted rows with their range ``_pid`` and place ``_pos``, and the first position of each range.
 
-    ``order_col`` must be unique (within ``group_col`` when given); with
-    ``group_col`` the numbering restarts for every group.
+    The ranges are stored and read back: Spark draws their boundaries from a
+    sample, and counting and numbering must see the same ones, also after an
+    executor is lost.
     """
-    keys = [group_col, order_col] if group_col else [order_col]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, 'numbering')}/ranges"
+    ordered = df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
+    ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos",
         F.monotonically_increasing_id()
         - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS),
-    )
+    ).write.parquet(path)
+    tagged = spark.read.parquet(path)
     grouping = ["_pid"] + ([group_col] if group_col else [])
     # one row per (partition, group): its size and its first position
     counts = tagged.groupBy(*grouping).agg(
@@ -43,11 +44,22 @@ def dense_index(
     part_w = (
         Window.partitionBy(group_col) if group_col else Window.partitionBy()
     ).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(part_w), F.lit(0))
-    ).select(*grouping, "_start", "_first")
+    return tagged, counts.withColumn("_start", F.coalesce(F.sum("_n").over(part_w), F.lit(0)))
+
+
+def dense_index(
+    df: DataFrame, order_col: str, out_col: str = "idx", partitions: int | None = None,
+    group_col: str | None = None,
+) -> DataFrame:
+    """Adds ``out_col``: 0-based position of each row in ``order_col`` order.
+
+    ``order_col`` must be unique (within ``group_col`` when given); with
+    ``group_col`` the numbering restarts for every group.
+    """
+    tagged, offsets = _ranges(df, [group_col, order_col] if group_col else [order_col], group_col, partitions)
+    grouping = ["_pid"] + ([group_col] if group_col else [])
     return (
-        tagged.join(F.broadcast(offsets), grouping)
+        tagged.join(F.broadcast(offsets.drop("_n")), grouping)
         .withColumn(out_col, F.col("_start") + F.col("_pos") - F.col("_first"))
         .drop("_pid", "_pos", "_start", "_first")
     )
@@ -100,18 +112,20 @@ def page(df: DataFrame, order_cols: list[str], offset: int = 0, size: int = 10,
     """Rows ``offset+1 .. offset+size`` of ``df`` sorted by ``order_cols``.
 
     ``order_cols`` must identify a row, so pages at offsets 0, size, 2*size...
-    hold every row exactly once. Shallow pages use a distributed top-k
-    (each partition keeps offset+size rows); deep pages number the sorted rows
-    with :func:`dense_index` and filter on the position, which never gathers
-    more than one page.
+    hold every row exactly once. Shallow pages use a distributed top-k (each
+    partition keeps offset+size rows). For deep pages the sorted rows are stored
+    in ranges, and only the ranges that hold a part of the page are read.
     """
     if offset + size <= top_k_limit:
         return df.orderBy(*order_cols).offset(offset).limit(size)
-    key = "_page_key"
-    keyed = df.withColumn(key, F.struct(*order_cols))
-    numbered = dense_index(keyed, key, "_page_pos")
+    tagged, offsets = _ranges(df, order_cols)
+    held = offsets.where((F.col("_start") < offset + size) & (F.col("_start") + F.col("_n") > offset)).collect()
+    if not held:
+        return df.limit(0)
+    start = F.create_map(*[F.lit(x) for r in held for x in (r["_pid"], r["_start"] - r["_first"])])
+    position = start[F.col("_pid")] + F.col("_pos")
     return (
-        numbered.where(F.col("_page_pos").between(offset, offset + size - 1))
-        .orderBy("_page_pos")
-        .drop(key, "_page_pos")
+        tagged.where(F.col("_pid").isin([r["_pid"] for r in held]) & position.between(offset, offset + size - 1))
+        .orderBy(*order_cols)
+        .drop("_pid", "_pos")
     )

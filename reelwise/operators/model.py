@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ids import hash_unit
 from reelwise.settings import DEFAULT_SEED
+from reelwise.sources.tables import if_stored
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class AlsParams:
     alpha: float = 10.0
 
 
+# Sums run in another order with another number of blocks, which can change a model
+# slightly. The number is therefore a setting and doesn't follow the data; raise it
+# for training tables beyond a few hundred million rows.
+BLOCKS = 10
+
 # The tuning grid: rank x regularisation x iterations x alpha (alpha fastest).
 GRID_RANKS = (5, 10, 15, 20)
 GRID_REGULARS = (0.1, 1.0, 10.0)
@@ -45,7 +51,7 @@ def default_grid() -> list[AlsParams]:
 
 def estimator(params: AlsParams, seed: int = DEFAULT_SEED, user_col: str = "user_idx",
               item_col: str = "movie_idx", rating_col: str = "metric",
-              blocks: int = 10) -> ALS:
+              blocks: int = BLOCKS) -> ALS:
     """Explicit, non-negative ALS; pairs of unknown ids get no prediction.
 
     ``blocks`` sets the user and item block counts, i.e. the parallelism of
@@ -68,19 +74,9 @@ def estimator(params: AlsParams, seed: int = DEFAULT_SEED, user_col: str = "user
     )
 
 
-ROWS_PER_BLOCK = 250_000
-
-
 def fit(encoded: DataFrame, params: AlsParams = AlsParams(), seed: int = DEFAULT_SEED,
-        blocks: int | None = None) -> ALSModel:
-    """Fit ALS.
-
-    By default the block count follows the data: one block per 250,000
-    training rows, at most one per partition of the input, at least one.
-    """
-    if blocks is None:
-        rows = encoded.count()
-        blocks = max(1, min(encoded.rdd.getNumPartitions(), -(-rows // ROWS_PER_BLOCK)))
+        blocks: int = BLOCKS) -> ALSModel:
+    """Fit ALS with ``blocks`` blocks of users and of movies."""
     return estimator(params, seed, blocks=blocks).fit(encoded)
 
 
@@ -184,13 +180,10 @@ def store_trials(trials: DataFrame, path: str) -> None:
 
 def load_best(spark: SparkSession, path: str) -> AlsParams | None:
     """The stored winner (lowest rmse, then trial), or None when nothing is stored."""
-    try:
-        trials = spark.read.schema(
-            "trial int, rank int, regular double, iter int, alpha double, rmse double, best boolean"
-        ).json(path)
-        row = trials.where(F.col("best")).orderBy("rmse", "trial").limit(1).collect()
-    except Exception:
-        return None
+    trials = if_stored(lambda: spark.read.schema(
+        "trial int, rank int, regular double, iter int, alpha double, rmse double, best boolean"
+    ).json(path))
+    row = trials.where(F.col("best")).orderBy("rmse", "trial").limit(1).collect() if trials is not None else []
     if not row:
         return None
     r = row[0]

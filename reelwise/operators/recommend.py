@@ -48,28 +48,50 @@ def best_unseen(model: ALSModel, encoded: DataFrame, n: int = TOP_N) -> DataFram
 
     Candidates arrive as one array per user. They are sorted by score (desc)
     then movie code (asc; codes follow id order, so ties go to the smaller
-    id), the user's seen codes are removed with ``array_except`` and the
-    first n kept. Only one row per user is shuffled (the join to the seen
-    set); a seen set holds at most one entry per catalog movie.
+    id), the user's seen codes are removed and the first n kept. Only one row
+    per user is shuffled (the join to the seen set); a seen set holds at most
+    one entry per catalog movie.
+
+    The model picks freely among movies with equal scores. Where the last movie
+    kept scores no more than the lowest candidate, equal ones may be missing.
+    Users without any positive factor score all movies alike and get the first
+    unseen codes; other users with such a tie are scored again with all movies
+    as candidates.
     """
+    movies = model.itemFactors.count()
+    flat = model.userFactors.select(
+        F.col("id").alias("user_idx"), F.forall("features", lambda x: x == 0).alias("flat"))
     seen = encoded.groupBy("user_idx").agg(
         F.collect_set("movie_idx").alias("seen"),
         F.greatest(
             F.lit(FIRST_TIER), F.ceil(F.log(float(TIER_BASE), F.count(F.lit(1)))).cast("int")
         ).alias("tier"),
-    ).persist()
-    candidates = _candidate_arrays(model, seen.select("user_idx", "tier"), n)
-    ordered = F.transform(
-        F.array_sort(F.transform(
-            "recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["movie_idx"].alias("m"))
-        )),
-        lambda s: s["m"],
-    )
-    return (
-        candidates.join(seen.select("user_idx", "seen"), "user_idx")
-        .select("user_idx", F.slice(F.array_except(ordered, F.col("seen")), 1, n).alias("movies"))
-        .where(F.size("movies") > 0)
-    )
+    ).join(flat, "user_idx").persist()
+    first = F.sequence(F.lit(0), F.least(F.lit(movies), F.size("seen") + n) - 1)
+    alike = seen.where("flat").select("user_idx", F.slice(F.array_except(first, "seen"), 1, n).alias("movies"))
+
+    def kept(candidates: DataFrame) -> DataFrame:
+        unseen = F.filter(
+            F.array_sort(F.transform(
+                "recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["movie_idx"].alias("m"))
+            )),
+            lambda s: ~F.array_contains("seen", s["m"]),
+        )
+        best = F.slice(unseen, 1, n)
+        tied = (F.size("recommendations") < movies) & (
+            F.element_at(best, -1)["neg"] >= F.array_max(F.transform("recommendations", lambda r: -r["rating"])))
+        return candidates.join(seen.select("user_idx", "seen"), "user_idx").select(
+            "user_idx", F.transform(best, lambda s: s["m"]).alias("movies"), F.coalesce(tied, F.lit(False)).alias("tied"))
+
+    scored = seen.where(~F.col("flat"))
+    if scored.isEmpty():
+        return alike.where(F.size("movies") > 0)
+    ranked = kept(_candidate_arrays(model, scored.select("user_idx", "tier"), n)).persist()
+    again = ranked.where("tied").select("user_idx")
+    result = ranked.where(~F.col("tied")).drop("tied")
+    if not again.isEmpty():
+        result = result.unionByName(kept(model.recommendForUserSubset(again, movies)).drop("tied"))
+    return result.unionByName(alike).where(F.size("movies") > 0)
 
 
 def personal_lists(model: ALSModel, encoded: DataFrame, codes: DataFrame, n: int = TOP_N) -> DataFrame:

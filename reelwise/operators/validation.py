@@ -49,7 +49,7 @@ def apply_policy(
 
 # ---------------------------------------------------------------- catalog
 
-_DURATION_TEXT = r"^[+-]?[0-9]+$"
+_DURATION_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parsed_duration(raw: Column) -> Column:

@@ -89,7 +89,7 @@ def load_views_progress(
     database: str,
     location: str,
     truncate_first: bool = False,
-    batch_size: int = 100_000,
+    batch_size: int = 5_000_000,
     load_time: Column | None = None,
     quarantine_path: str | None = None,
     seed: int = 1001,
@@ -98,7 +98,8 @@ def load_views_progress(
     rated, rejected = backfill.split_null_ratings(ratings)
     if rejected is not None and quarantine_path:
         write_quarantine(rejected, quarantine_path)
-    rows = backfill.ratings_to_views(rated, load_time if load_time is not None else _now(), seed)
+    first_id = 0 if truncate_first else catalog.next_id(spark, database, "views_progress")
+    rows = backfill.ratings_to_views(rated, load_time if load_time is not None else _now(), seed, first_id)
     return catalog.load(spark, rows, database, "views_progress", location, truncate_first, batch_size)
 
 

@@ -11,18 +11,38 @@ replaces only that run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelwise.functions import ids
 from reelwise.operators.model import AlsParams
-from reelwise.plans import serving
+from reelwise.plans import loading, serving
 from reelwise.plans.stages import StagePaths, run_ratio_stages, training_rows
 from reelwise.plans.training import build_lists
 from reelwise.settings import model_store, new_work_dir
-from reelwise.sources.tables import read_table
+from reelwise.sources import history
+from reelwise.sources.tables import read_table, spread
+from reelwise.streaming import ingest
 
 REFRESH_RUN_ID = 1005
 
 
+REBUILD_RUN_ID = 1
+
+
+def one_spelling(events: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events and catalog with every UUID in one spelling.
+
+    Clients spell the same user or movie in several ways. Merged before any
+    grouping, a list leaves out what its user saw under any of them, and every
+    user gets one document.
+    """
+    return (
+        events.withColumns({c: ids.one_spelling(c) for c in ("user_id", "movie_id")}),
+        metadata.withColumn("id", ids.one_spelling("id")),
+    )
+
+
 def run_refresh(
     spark: SparkSession,
     events: DataFrame,
@@ -33,16 +53,33 @@ def run_refresh(
     demo_lists: DataFrame | None = None,
     params: AlsParams | None = None,
     stored_params: str | None = None,
+    ratings: DataFrame | None = None,
+    load_time: Column | None = None,
+    repair_catalog: bool = False,
+    bad_rows: str = "quarantine",
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """One run; returns the stored documents ``run_id, user_id, movies_id``."""
+    """One run; returns the stored documents ``run_id, user_id, movies_id``.
+
+    ``ratings`` adds legacy ratings to the viewing history. ``repair_catalog``
+    fills missing ids and durations instead of rejecting the rows. ``bad_rows``
+    is ``quarantine``, ``drop`` or ``fail``, which ends the run before anything is
+    published. ``csv_path`` also saves the published lists as CSV.
+    """
     paths = StagePaths(work_dir)
-    ratios = run_ratio_stages(spark, events, metadata, paths)
+    if ratings is not None:
+        past = loading.backfill_events(spark, ratings, f"{work_dir}/backfill", paths.quarantine("ratings"), load_time)
+        events = events.select(*past.columns).unionByName(past)
+    events, metadata = one_spelling(events, metadata)
+    ratios = run_ratio_stages(spark, events, metadata, paths, bad_rows, repair_catalog)
     cached = []
     if demo_lists is not None:
         lists = demo_lists
     else:
         lists = build_lists(spark, training_rows(ratios), params, stored_params, cached=cached)
     stored = serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"))
+    if csv_path:
+        history.export_csv(stored, csv_path)
     # the run is written: training rows and codes are no longer needed
     for enc in cached:
         enc.release()
@@ -64,3 +101,21 @@ def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         work,
         stored_params=f"{model_store(spark, data_dir)}/als_trials",
     )
+
+
+def recommendation_rebuild(spark: SparkSession, data_dir: str, run_id: int = REBUILD_RUN_ID,
+                           bad_rows: str = "quarantine") -> DataFrame:
+    """Set up recommendations from raw sources: the player topic, legacy ratings and the catalog.
+
+    Messages and ratings become one viewing history with one load time, missing
+    catalog values are filled, and the published lists are also saved as CSV.
+    """
+    work = new_work_dir(spark, "rebuild")
+    messages = spread(read_table(spark, data_dir, "playback_messages"))
+    now = F.lit(spark.range(1).select(F.date_trunc("second", F.current_timestamp())).first()[0]).cast("timestamp")
+    ingest.load_batch(spark, messages, f"{work}/movie_frame", f"{work}/quarantine/messages", now)
+    return run_refresh(
+        spark, ingest.read_event_table(spark, f"{work}/movie_frame"), read_table(spark, data_dir, "movie_metadata"),
+        f"{work}/history", run_id, work, ratings=read_table(spark, data_dir, "ratings"), load_time=now,
+        repair_catalog=True, bad_rows=bad_rows, csv_path=f"{work}/lists_csv",
+    )

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.ids import hash_int
+from reelwise.functions.ids import canonical_id, hash_int
 from reelwise.operators import engagement, validation
 from reelwise.sources import tables
 
@@ -80,15 +80,27 @@ def fill_metadata_defaults(metadata: DataFrame, seed: int = 1001) -> DataFrame:
     """Opt-in catalog repair applied before validation.
 
     A null id becomes a new random UUID (unique per row); a null duration
-    becomes 216000 * k with k in 1..3 drawn from a seeded hash of the row, so
-    a rerun draws the same k. Present but malformed durations are left for
+    becomes 216000 * k with k in 1..3 drawn from a seeded hash of the id, so
+    a rerun and another row of the movie draw the same k; ``generated`` marks it. Present but malformed durations are left for
     validation to reject.
     """
-    k = hash_int(F.col("id"), F.col("title"), seed=seed, low=1, high=3)
+    k = hash_int(F.coalesce("id", "title"), seed=seed, low=1, high=3)
     return metadata.select(
         F.coalesce(F.col("id"), F.expr("uuid()")).alias("id"),
         "title",
         F.coalesce(F.col("duration"), (k * 216000).cast("string")).alias("duration"),
+        F.col("duration").isNull().alias("generated"),
+    )
+
+
+def _prefer_real_durations(metadata: DataFrame) -> DataFrame:
+    """Drop rows with a generated duration where the same movie has a valid one."""
+    keyed = metadata.withColumn("movie", canonical_id("id"))
+    real = keyed.where(~F.col("generated") & (validation.parsed_duration(F.col("duration")) >= 0)).select("movie")
+    return (
+        keyed.where(~F.col("generated"))
+        .unionByName(keyed.where("generated").join(real, "movie", "left_anti"))
+        .drop("movie", "generated")
     )
 
 
@@ -104,7 +116,7 @@ def run_metadata_stage(
     source = fill_metadata_defaults(metadata, seed) if fill_defaults else metadata
     if fill_defaults:
         # uuid() is drawn once: freeze the repaired rows before validating them
-        source = _freeze(spark, source, paths)
+        source = _prefer_real_durations(_freeze(spark, source, paths))
     good, rejected = validation.validate_metadata(source, policy)
     _store(good, rejected, paths.metadata, paths.quarantine("metadata"))
     return tables.read_stage(spark, paths.metadata, tables.METADATA_STAGE)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators import engagement, ranking
+from reelwise.functions.events import day_key
+from reelwise.functions.ids import canonical_id, one_spelling
+from reelwise.operators import engagement, ranking, sessions
 from reelwise.plans import sql_expr
 from reelwise.plans.stages import (
     StagePaths,
@@ -20,8 +22,8 @@ from reelwise.plans.stages import (
     run_watch_time_stage,
     training_rows,
 )
-from reelwise.settings import new_work_dir
-from reelwise.sources.tables import read_table
+from reelwise.settings import PARTITION_ZONE, new_work_dir
+from reelwise.sources.tables import EVENT_TABLE, read_table
 
 # SQL (DuckDB dialect) stating what each job returns; the tests compare against it.
 WATCH_TIME_SQL = sql_expr.watch_time_sql(canonical=False)
@@ -79,8 +81,6 @@ def result_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int =
 
 def canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct user or movie id text of the event table and its canonical form."""
-    from reelwise.functions.ids import canonical_id
-
     events = _events(spark, data_dir)
     raw = (
         events.select(F.col("user_id").alias("raw"))
@@ -119,6 +119,24 @@ def watch_ratio_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_ratios(spark, data_dir)
 
 
+def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sittings rebuilt from single reports, with all spellings of an id merged."""
+    events = _events(spark, data_dir)
+    merged = {c: canonical_id(one_spelling(c)) for c in ("user_id", "movie_id")}
+    return sessions.viewing_sessions(events.withColumns(merged))
+
+
+def event_table_cleanup(spark: SparkSession, data_dir: str, zone: str = PARTITION_ZONE) -> DataFrame:
+    """The event table without redelivered and copied reports, written anew by day and read back.
+
+    The old table is not touched, so a failed run leaves it readable.
+    """
+    path = f"{new_work_dir(spark, 'event-cleanup')}/movie_frame"
+    cleaned = sessions.without_repeats(_events(spark, data_dir))
+    cleaned.withColumn("day", day_key(F.col("created_at"), zone)).write.partitionBy("day").parquet(path)
+    return spark.read.schema(EVENT_TABLE).parquet(path)
+
+
 def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of watch ratios per movie: the basis of the anonymous list."""
     return ranking.movie_popularity(watch_ratios(spark, data_dir))

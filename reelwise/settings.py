@@ -71,17 +71,15 @@ def cluster_settings(input_bytes: int, total_cores: int,
     """Session settings sized for a run over ``input_bytes`` on ``total_cores``.
 
     Pass them to ``SparkSession.builder.config(map=...)``. Shuffles start with
-    about one partition per ``partition_bytes`` of input, between two and
-    sixteen waves of tasks: the cap keeps the shuffle bookkeeping (map
-    outputs x reducers) bounded, and most jobs here shuffle pre-aggregated
-    rows far smaller than their input. Adaptive execution then coalesces
+    about one partition per ``partition_bytes`` of input, and at least two waves
+    of tasks. Adaptive execution then coalesces
     small partitions, splits skewed join partitions and turns joins with a
     small measured side into broadcasts.
     Streaming state lives in RocksDB so that per-pair watch-time state can
     exceed executor memory.
     """
     by_size = -(-input_bytes // partition_bytes)
-    shuffle_partitions = min(16 * total_cores, max(2 * total_cores, by_size))
+    shuffle_partitions = max(2 * total_cores, by_size)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -9,6 +9,7 @@ the caller (a shared folder), which is what makes ``TRUNCATE TABLE`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SQL_TYPES = {
@@ -41,6 +42,15 @@ def drop(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def next_id(spark: SparkSession, database: str, table: str) -> int:
+    """One more than the largest ``id`` of a report table; 0 if it is absent or empty."""
+    name = f"`{database}`.`{table}`"
+    if not spark.catalog.tableExists(name):
+        return 0
+    largest = spark.table(name).agg(F.max("id")).first()[0]
+    return 0 if largest is None else largest + 1
+
+
 def load(
     spark: SparkSession,
     rows: DataFrame,
@@ -48,7 +58,7 @@ def load(
     table: str,
     location: str,
     truncate_first: bool = False,
-    batch_size: int = 100_000,
+    batch_size: int = 5_000_000,
 ) -> DataFrame:
     """Create the target if needed, optionally empty it, then append ``rows``.
 

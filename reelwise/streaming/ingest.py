@@ -15,7 +15,7 @@ to a quarantine folder.
 The streaming path is a Structured Streaming query per output (event table,
 quarantine) with its own checkpoint: the source offsets and the file sink's
 commit log make each message land exactly once, also across restarts. The
-batch path keeps a small load log of committed offsets for the same effect.
+batch path stores the positions it has loaded for the same effect.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelwise.functions import events as ev
 from reelwise.functions.ids import uuid5
 from reelwise.settings import DEFAULT_EVENT_TYPE, PARTITION_ZONE
-from reelwise.sources.tables import EVENT_TABLE, PLAYBACK_MESSAGES
+from reelwise.sources.tables import EVENT_TABLE, PLAYBACK_MESSAGES, if_stored
 
 EVENT_COLUMNS = [f.name for f in EVENT_TABLE.fields]
 
@@ -105,28 +105,23 @@ LOAD_LOG = T.StructType([
     T.StructField("load_id", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("day", T.IntegerType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("max_offset", T.LongType()),
 ])
+POSITIONS = T.StructType([f for f in PLAYBACK_MESSAGES.fields if f.name in ("topic", "partition", "offset")])
+_POSITION = POSITIONS.fieldNames()
 
 
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOAD_LOG).json(log_path)
-    except Exception:
-        return None
+def _not_loaded(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages whose position is not among the stored ones.
 
-
-def _ids_in_days(spark: SparkSession, table_path: str, days: list[int]) -> DataFrame | None:
-    """Ids already stored in the given day partitions (pruned scan), if any."""
-    if not days:
-        return None
-    try:
-        table = spark.read.schema(EVENT_TABLE).parquet(table_path)
-    except Exception:
-        return None
-    return table.where(F.col("day").isin(days)).select("id")
+    Only stored positions inside the offset range that the messages have in
+    their topic partition are compared.
+    """
+    ranges = messages.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    # one row per topic partition: a bounded broadcast
+    near = positions.join(F.broadcast(ranges), ["topic", "partition"]).where(
+        F.col("offset").between(F.col("_low"), F.col("_high")))
+    return messages.join(near.select(*_POSITION), _POSITION, "left_anti")
 
 
 def load_batch(
@@ -139,59 +134,48 @@ def load_batch(
 ) -> None:
     """Append valid messages not yet loaded to the event table; quarantine the rest.
 
-    Each load reads what the topic holds, so a topic partition is loaded as
-    a growing prefix of offsets. A small load log next to the table
-    (``_loads``, hidden from readers of the table) records per load an
-    intent (load id and ingest day) before writing and, after writing, the
-    highest offset taken from every topic partition:
+    A load may bring any part of the topic, in any order. The position of every
+    message taken is stored next to the table (``_positions``, hidden from its
+    readers), and messages at stored positions are skipped, so reruns add
+    nothing and no message is lost.
 
-    * messages at or below a committed offset are skipped (a broadcast join
-      with one row per topic partition), so a rerun adds nothing;
-    * if an earlier load wrote rows but never committed (it failed in
-      between), its rows are found by an anti join on ``id`` limited to that
-      load's day partitions, so nothing is written twice.
+    A load log (``_loads``) records an intent before writing and a commit
+    afterwards. If an earlier load wrote rows but failed before it committed,
+    its rows are found by an anti join on ``id`` limited to that load's day
+    partitions; the next load that commits closes it. Loads into one table are
+    expected to run one after another.
 
     The ingest time is evaluated once, so all rows of a load share it.
     """
-    log_path = f"{table_path.rstrip('/')}/_loads"
-    load_id = uuid.uuid4().hex
+    root = table_path.rstrip("/")
+    log_path, positions_path = f"{root}/_loads", f"{root}/_positions"
     clock = ingest_clock() if now is None else F.date_trunc("second", now)
     stamp = spark.range(1).select(clock.alias("t"), ev.day_key(clock, zone).alias("d")).first()
     created = F.lit(stamp["t"]).cast("timestamp")
 
-    log = _read_log(spark, log_path)
-    fresh = messages
-    pending_days: list[int] = []
+    log = if_stored(lambda: spark.read.schema(LOAD_LOG).json(log_path))
+    open_loads = []
     if log is not None:
-        committed = (
-            log.where(F.col("status") == "committed")
-            .groupBy("topic", "partition")
-            .agg(F.max("max_offset").alias("_done"))
-        )
-        # one row per topic partition: a bounded broadcast
-        fresh = (
-            messages.join(F.broadcast(committed), ["topic", "partition"], "left")
-            .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done")))
-            .drop("_done")
-        )
-        intents = log.where(F.col("status") == "intent").select("load_id", "day")
-        done = log.where(F.col("status") == "committed").select("load_id").distinct()
-        pending_days = sorted({
-            r["day"] for r in intents.join(done, "load_id", "left_anti").collect()
-        })
-
-    # a one-row record built in the JVM (no Python worker needed)
-    spark.range(1).select(
-        F.lit(load_id).alias("load_id"), F.lit("intent").alias("status"),
-        F.lit(stamp["d"]).cast("int").alias("day"), F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("max_offset"),
-    ).write.mode("append").json(log_path)
+        done = log.where(F.col("status") == "committed").select("load_id")
+        open_loads = log.where(F.col("status") == "intent").join(done, "load_id", "left_anti").collect()
+    positions = if_stored(lambda: spark.read.schema(POSITIONS).parquet(positions_path))
+    fresh = messages if positions is None else _not_loaded(messages, positions)
 
+    load_id = uuid.uuid4().hex
+
+    def record(status: str, load_ids: list[str]) -> None:
+        ids = F.explode(F.array(*map(F.lit, load_ids)))
+        spark.range(1).select(ids.alias("load_id"), F.lit(status).alias("status"), F.lit(stamp["d"]).cast("int").alias("day")
+                              ).write.mode("append").json(log_path)
+
+    record("intent", [load_id])
     checked = with_checks(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     rows, rejected = to_event_rows(fresh, created, zone, checked=checked)
-    written = _ids_in_days(spark, table_path, pending_days)
-    if written is not None:
-        rows = rows.join(written, "id", "left_anti")
+    if open_loads:
+        table = if_stored(lambda: spark.read.schema(EVENT_TABLE).parquet(table_path))
+        if table is not None:
+            written = table.where(F.col("day").isin(sorted({r["day"] for r in open_loads})))
+            rows = rows.join(written.select("id"), "id", "left_anti")
     # files sorted by id inside each day give row groups tight id ranges,
     # so lookups by id skip most of them (a local sort, no shuffle)
     (
@@ -199,12 +183,8 @@ def load_batch(
         .write.mode("append").partitionBy("day").parquet(table_path)
     )
     rejected.write.mode("append").parquet(quarantine_path)
-
-    offsets = checked.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-    offsets.select(
-        F.lit(load_id).alias("load_id"), F.lit("committed").alias("status"),
-        F.lit(stamp["d"]).cast("int").alias("day"), "topic", "partition", "max_offset",
-    ).coalesce(1).write.mode("append").json(log_path)
+    checked.select(*_POSITION).write.mode("append").parquet(positions_path)
+    record("committed", [load_id, *(r["load_id"] for r in open_loads)])
     checked.unpersist()
 
 

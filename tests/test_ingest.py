@@ -218,7 +218,7 @@ def test_batch_ingest_recovers_from_an_uncommitted_load(spark, sf001, tmp_path):
     table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
     now = F.lit(datetime.datetime(2024, 4, 2, 10, 0, 0, tzinfo=datetime.timezone.utc)).cast("timestamp")
     # a load that wrote its intent and part of its rows, then stopped before committing
-    spark.createDataFrame([("crashed", "intent", 20240402, None, None, None)], ingest.LOAD_LOG) \
+    spark.createDataFrame([("crashed", "intent", 20240402)], ingest.LOAD_LOG) \
         .write.mode("append").json(f"{table}/_loads")
     rows, _ = ingest.to_event_rows(msgs.where("offset % 2 = 0"), now)
     rows.select(*ingest.EVENT_COLUMNS).write.mode("append").partitionBy("day").parquet(table)
@@ -229,3 +229,25 @@ def test_batch_ingest_recovers_from_an_uncommitted_load(spark, sf001, tmp_path):
     assert loaded.select("id").distinct().count() == valid
     ingest.load_batch(spark, msgs, table, quarantine, now)
     assert ingest.read_event_table(spark, table).count() == valid
+
+
+def test_batch_ingest_takes_parts_in_any_order(spark, sf0001, tmp_path):
+    msgs = spark.read.schema(PLAYBACK_MESSAGES).parquet(f"{sf0001}/playback_messages.parquet")
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    for part in (msgs.where("offset % 10 > 6"), msgs.where("offset % 2 = 0"), msgs, msgs.limit(0), msgs):
+        ingest.load_batch(spark, part, table, quarantine)
+    loaded = ingest.read_event_table(spark, table)
+    valid = ingest.validate_messages(msgs).where("valid").count()
+    assert loaded.count() == valid == loaded.select("id").distinct().count()
+    assert spark.read.parquet(quarantine).count() == msgs.count() - valid
+    log = spark.read.schema(ingest.LOAD_LOG).json(f"{table}/_loads")
+    assert log.where("status = 'committed'").select("load_id").distinct().count() == 5
+
+
+def test_repeated_members_and_fractions(spark):
+    # made-up messages
+    values = ['{"movie_id": "a", "movie_id": "b", "frame_time": 1, "event": {}}', '{"movie_id": 1.0, "frame_time": 1, "event": {}}',
+              '{"movie_id": 17, "frame_time": 1, "event": {}}']
+    msgs = spark.createDataFrame([("t", 0, i, None, None, bytearray(v.encode())) for i, v in enumerate(values)], PLAYBACK_MESSAGES)
+    rows = {r.offset: (r.movie_id, list(r.errors)) for r in ingest.with_checks(msgs).withColumnRenamed("_movie_id", "movie_id").collect()}
+    assert rows == {0: ("b", []), 1: (None, ["movie_id is not a string or integer"]), 2: ("17", [])}

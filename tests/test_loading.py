@@ -15,7 +15,7 @@ from reelwise.plans import loading, watching
 from reelwise.plans.stages import StagePaths, run_metadata_stage
 from reelwise.sources import jdbc
 from reelwise.sources import csv as csv_io
-from reelwise.sources.tables import VIEWS_PROGRESS
+from reelwise.sources.tables import VIEWS_PROGRESS, read_table
 from tests.oracle import assert_same_rows, duckdb_over
 
 LOAD_TIME = datetime.datetime(2024, 4, 5, 6, 7, 8, tzinfo=datetime.timezone.utc)
@@ -185,3 +185,13 @@ def test_jdbc_truncating_overwrite_keeps_one_copy(spark, sf001):
     back = jdbc.lower_case_columns(jdbc.read_partitioned(spark, url, "vp", "id", 2, properties=props))
     assert back.count() == views.count()
     assert dict(back.dtypes)["created"] == "timestamp"
+
+
+def test_ids_stay_unique_over_repeated_loads(spark, sf0001, tmp_path):
+    ratings = read_table(spark, sf0001, "ratings")
+    now = F.lit("2024-04-01 00:00:00").cast("timestamp")
+    for _ in range(2):
+        events = loading.backfill_events(spark, ratings, f"{tmp_path}/b", f"{tmp_path}/q", now)
+        views = loading.load_views_progress(spark, ratings, "twice_loaded", f"{tmp_path}/w", load_time=now)
+    for table in (events, views):
+        assert table.count() == table.select("id").distinct().count() > 0

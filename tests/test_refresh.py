@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from reelwise.operators.validation import RejectedRowsError
 from reelwise.plans import refresh, serving
 from reelwise.settings import NIL_UUID
 from reelwise.sources import history as history_io
@@ -30,3 +32,16 @@ def test_refresh_publishes_one_run_and_retries_replace_it(spark, sf0001, tmp_pat
     assert stored.where("run_id = 8").count() == again.count()
     valid_demo = demo.where(F.col("user_id").isNotNull()).count()
     assert again.count() <= valid_demo
+
+
+def test_rebuild_from_raw_sources(spark, sf0001):
+    rows = refresh.recommendation_rebuild(spark, sf0001).collect()
+    users = [r.user_id for r in rows]
+    assert len(set(users)) == len(users) and users.count(NIL_UUID) == 1
+    with pytest.raises(RejectedRowsError):
+        refresh.recommendation_rebuild(spark, sf0001, bad_rows="fail")
+
+
+def test_one_document_per_user(spark, sf001):
+    rows = refresh.recommendation_refresh(spark, sf001)
+    assert rows.count() == rows.select("user_id").distinct().count()

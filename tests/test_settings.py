@@ -6,11 +6,11 @@ from reelwise.settings import cluster_settings
 from reelwise.sources.tables import spread
 
 
-def test_cluster_settings_scale_with_input_and_cap():
+def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 2**30, 64)
     assert int(small["spark.sql.shuffle.partitions"]) == 128  # two waves at least
     huge = cluster_settings(100 * 2**40, 8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 16 * 8000  # capped
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

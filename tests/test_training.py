@@ -187,3 +187,34 @@ def test_stored_tuning_is_used_for_the_same_tables(spark, sf0001, tmp_path):
     assert model.resolve_params(spark, model.AlsParams(7, 2.0, 3, 1.0), str(tmp_path / "store" / "als_trials")) \
         == model.AlsParams(7, 2.0, 3, 1.0)
     assert model.resolve_params(spark, None, str(tmp_path / "missing")) == model.AlsParams()
+
+
+def test_deep_pages_of_a_large_table_hold_every_row_once(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), "id")
+    want = [r.k for r in df.select("k").orderBy("k").collect()]
+    for offset in (99_995, 150_000, 399_995):
+        assert [r.k for r in dictionary.page(df, ["k"], offset, 10).collect()] == want[offset:offset + 10]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        codes = dictionary.dense_index(df, "k", "idx").agg(F.min("idx"), F.max("idx"), F.countDistinct("idx")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(codes) == (0, 399_999, 400_000)
+
+
+def test_lists_obey_the_tie_rule_with_any_number_of_blocks(spark, sf001):
+    import numpy as np
+
+    from reelwise.operators import recommend
+
+    enc = training.encode(training.training(spark, sf001))
+    seen = {r.user_idx: set(r.m) for r in enc.coded.groupBy("user_idx").agg(F.collect_set("movie_idx").alias("m")).collect()}
+    for blocks in (1, 4):
+        fitted = model.fit(enc.coded, blocks=blocks)
+        items = {r.id: np.array(r.features, dtype=np.float32) for r in fitted.itemFactors.collect()}
+        flat = [r.id for r in fitted.userFactors.collect() if not any(r.features)]
+        got = {r.user_idx: list(r.movies) for r in recommend.best_unseen(fitted, enc.coded, 10).collect()}
+        assert set(got) == {u for u, s in seen.items() if len(s) < len(items)}
+        assert all(got[u] == [m for m in sorted(items) if m not in seen[u]][:10] for u in flat if u in got)
+        assert all(len(set(m)) == min(10, len(items) - len(seen[u])) and not seen[u] & set(m) for u, m in got.items())
+    enc.release()
