@@ -32,7 +32,7 @@ FREQUENCY_BITS = 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 # Words that a worker remembers the ids of; beyond it, it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 
 _BLOCK = "part int, block int, doc_ids array<long>, lengths array<int>"
 
@@ -107,23 +107,58 @@ class Coder:
         return ids
 
 
+# Of this worker; it outlives a task.
 _ids_of_words: dict[bytes, bytes] = {}
 
 
-def encode_text(tokenizer: Tokenizer, batch: list[str | None]) -> list[bytes]:
-    """Ids of each whole text and the end id, as little-endian 32-bit integers.
+class WordEncoder:
+    """Encodes texts word by word and remembers what words became.
 
-    The tokenizer must drop white space and never join what it separates; words
-    can then be encoded one by one, and repeated ones are looked up.
+    The tokenizer must ignore case, drop white space, never join what it
+    separates, take letters apart from what follows them, and mark the last piece
+    of a word in its vocabulary.
     """
-    split = [(text or "").encode().split() for text in batch]
-    if len(_ids_of_words) > CACHED_WORDS:
-        _ids_of_words.clear()
-    new = list(set().union(*split) - _ids_of_words.keys())
-    for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        _ids_of_words[word] = np.array(found.ids, "<u4").tobytes()
-    end = np.array([END_ID], "<u4").tobytes()
-    return [b"".join(map(_ids_of_words.__getitem__, words)) + end for words in split]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.last = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(tokenizer.get_vocab_size())])
+        self.stops = {stop: self._encode([stop])[0] for stop in (b".", b",")}
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text and cut at the marks."""
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        if len(ends) != len(words):  # a letter fell apart when its case changed
+            return self._encode(words)
+        data = ids.tobytes()
+        return [data[low:high] for low, high in zip([0, *ends], ends)]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words to those remembered."""
+        # A word with a full stop or comma is its letters and the stop.
+        stopped = {w for w in words if w[-1:] in self.stops and w[-2:-1].isalpha()}
+        new = list((words - stopped) | ({w[:-1] for w in stopped} - _ids_of_words.keys()))
+        plain = [w.decode().isalpha() for w in new]
+        letters, other = ([w for w, p in zip(new, plain) if p == kind] for kind in (True, False))
+        for low in range(0, len(letters), 1000):
+            _ids_of_words.update(zip(letters[low:low + 1000], self._encode_plain(letters[low:low + 1000])))
+        _ids_of_words.update(zip(other, self._encode(other)))
+        _ids_of_words.update((w, _ids_of_words[w[:-1]] + self.stops[w[-1:]]) for w in stopped)
+
+    def encode(self, batch: list[str | None]) -> list[bytes]:
+        """Ids of each whole text and the end id, as little-endian 32-bit integers."""
+        encoded = ((text or "").encode() for text in batch)
+        # Special tokens are told by their exact spelling.
+        split = [(data if b"<|" in data else data.lower()).split() for data in encoded]
+        if len(_ids_of_words) > CACHED_WORDS:
+            _ids_of_words.clear()
+        self.learn(set().union(*split) - _ids_of_words.keys())
+        end = np.array([END_ID], "<u4").tobytes()
+        return [b"".join(map(_ids_of_words.__getitem__, words)) + end for words in split]
 
 
 def _tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -133,7 +168,7 @@ def _tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, part, count = Tokenizer.from_str(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, count = WordEncoder(Tokenizer.from_str(shared.value)), TaskContext.get().partitionId(), 0
         doc_ids, found, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -147,7 +182,7 @@ def _tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             ids, column = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for low in range(0, len(ids), 500):
-                for doc_id, data in zip(ids[low:low + 500], encode_text(tokenizer, column[low:low + 500])):
+                for doc_id, data in zip(ids[low:low + 500], encoder.encode(column[low:low + 500])):
                     doc_ids.append(doc_id)
                     found.append(data)
                     size += len(data) // 4
