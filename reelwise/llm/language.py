@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,9 +105,9 @@ def train(docs: DataFrame) -> dict[str, ContextTree]:
     The result has one entry for each distinct run of four bytes in a language,
     which depends on the alphabet and hardly on the number of documents.
     """
-    counts = count_windows(docs).toPandas()
-    return {lang: ContextTree(own["window"].to_numpy().astype(np.uint32), own["n"].to_numpy())
-            for lang, own in counts.groupby("lang")}
+    counts = count_windows(docs).toArrow()
+    own = {lang: counts.filter(pc.equal(counts["lang"], lang)) for lang in counts["lang"].unique().to_pylist()}
+    return {lang: ContextTree(rows["window"].to_numpy().astype(np.uint32), rows["n"].to_numpy()) for lang, rows in own.items()}
 
 
 def predict(docs: DataFrame, model: dict[str, ContextTree]) -> DataFrame:
