@@ -80,6 +80,11 @@ def canonical_id(c: Column | str) -> Column:
     return F.when(is_uuid(col), col).otherwise(uuid5(col))
 
 
+def merged_id(c: Column | str) -> Column:
+    """Canonical id with all spellings of a UUID merged into one."""
+    return canonical_id(one_spelling(c))
+
+
 def hash_unit(*cols: Column | str, seed: int) -> Column:
     """A repeatable draw in [0, 1) from the values of ``cols`` and ``seed``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions import events as ev
 from reelwise.settings import PARTITION_ZONE, new_work_dir
 from reelwise.sources.tables import read_table, spread
-from reelwise.streaming import ingest
+from reelwise.streaming import chart, ingest
 from reelwise.streaming import watch_time as streaming_watch_time
 
 EVENT_TIME_COLUMNS_SQL = """
@@ -175,3 +175,11 @@ def stream_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return streaming_watch_time.current_watch_time(spark, f"{work}/watch_time")
+
+
+def hourly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies with the most viewers in every hour, from the topic read as a stream."""
+    work = new_work_dir(spark, "hourly-top-movies")
+    stream = ingest.read_topic_stream(spark, data_dir, options={"pathGlobFilter": "playback_messages.parquet"})
+    ingest.run_until_caught_up([chart.start(stream, f"{work}/chart", f"{work}/checkpoint")])
+    return chart.current_charts(spark, f"{work}/chart")

@@ -46,6 +46,10 @@ def canonical_sql(x: str) -> str:
     return f"(CASE WHEN {x} IS NULL THEN NULL WHEN {is_uuid_sql(x)} THEN {x} ELSE {uuid5_sql(x)} END)"
 
 
+def merged_sql(x: str) -> str:
+    return f"coalesce({normalize_uuid_sql(x)}, {uuid5_sql(x)})"
+
+
 def md5_bucket_sql(*parts: str, modulus: int) -> str:
     text = " || '|' || ".join(f"CAST({p} AS VARCHAR)" for p in parts)
     return f"(CAST('0x' || substr(md5({text}),1,8) AS BIGINT) % {modulus})"
@@ -73,11 +77,11 @@ def watch_time_sql(canonical: bool) -> str:
     return WATCH_TIME_SQL_TEMPLATE.format(user="user_id", movie="movie_id")
 
 
-def metadata_stage_sql() -> str:
+def metadata_stage_sql(key: str = canonical_sql("id")) -> str:
     d = "trim(duration, ' ')"
     return f"""
 WITH valid AS (
-  SELECT {canonical_sql('id')} AS id, TRY_CAST({d} AS BIGINT) AS duration
+  SELECT {key} AS id, TRY_CAST({d} AS BIGINT) AS duration
   FROM movie_metadata
   WHERE id IS NOT NULL AND duration IS NOT NULL
     AND regexp_matches({d}, '^[+-]?[0-9]+$') AND TRY_CAST({d} AS BIGINT) >= 0

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.events import day_key
-from reelwise.functions.ids import canonical_id, one_spelling
-from reelwise.operators import engagement, ranking, sessions
+from reelwise.functions.ids import canonical_id, merged_id, one_spelling
+from reelwise.operators import audience, engagement, ranking, sessions
 from reelwise.plans import sql_expr
 from reelwise.plans.stages import (
     StagePaths,
@@ -58,6 +58,34 @@ SELECT raw, {sql_expr.canonical_sql('raw')} AS canonical
 FROM (SELECT user_id AS raw FROM movie_frame UNION SELECT movie_id FROM movie_frame) t
 """
 
+_VIEWS_SQL = f"""
+SELECT {sql_expr.merged_sql('user_id')} AS user_id, {sql_expr.merged_sql('movie_id')} AS movie_id, max(frame_time) AS furthest
+FROM movie_frame GROUP BY 1, 2
+"""
+
+ALSO_WATCHED_SQL = f"""
+WITH v AS MATERIALIZED ({_VIEWS_SQL}),
+n AS (SELECT movie_id, count(*) AS viewers FROM v GROUP BY 1),
+c AS (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS common
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+s AS (SELECT c.*, common / sqrt(n.viewers * o.viewers) AS score
+      FROM c JOIN n ON n.movie_id = c.movie_id JOIN n o ON o.movie_id = c.other_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, other_id) AS INTEGER) AS rank,
+       other_id, common, score
+FROM s QUALIFY rank <= 10
+"""
+
+AUDIENCE_RETENTION_SQL = f"""
+WITH v AS MATERIALIZED ({_VIEWS_SQL}),
+m AS ({sql_expr.metadata_stage_sql(sql_expr.merged_sql('id'))})
+SELECT movie_id, CAST(tenth AS INTEGER) AS tenth, count(*) AS viewers,
+       count(*) FILTER (furthest * 10 >= tenth * duration) AS reached,
+       count(*) FILTER (furthest * 10 >= tenth * duration) / count(*) AS share
+FROM v JOIN m ON m.id = v.movie_id, range(1, 11) t(tenth)
+WHERE duration > 0
+GROUP BY 1, 2
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_frame")
@@ -121,9 +149,33 @@ def watch_ratio_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sittings rebuilt from single reports, with all spellings of an id merged."""
-    events = _events(spark, data_dir)
-    merged = {c: canonical_id(one_spelling(c)) for c in ("user_id", "movie_id")}
-    return sessions.viewing_sessions(events.withColumns(merged))
+    merged = {c: merged_id(c) for c in ("user_id", "movie_id")}
+    return sessions.viewing_sessions(_events(spark, data_dir).withColumns(merged))
+
+
+def _furthest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The furthest position of every viewer and movie, spellings of an id merged.
+
+    Rows are merged as written first, so that ids are parsed once per pair.
+    """
+    furthest = F.max("frame_time").alias("frame_time")
+    written = _events(spark, data_dir).groupBy("user_id", "movie_id").agg(furthest)
+    merged = [merged_id(c).alias(c) for c in ("user_id", "movie_id")]
+    return written.select(*merged, "frame_time").groupBy("user_id", "movie_id").agg(furthest)
+
+
+def also_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten movies its viewers most typically watched too."""
+    path = f"{new_work_dir(spark, 'also-watched')}/views"
+    _furthest_positions(spark, data_dir).select("user_id", "movie_id").write.parquet(path)
+    return audience.also_watched(spark.read.parquet(path))
+
+
+def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each movie's viewers that got to every tenth of its length."""
+    paths = StagePaths(new_work_dir(spark, "audience-retention"))
+    catalog = _catalog(spark, data_dir).withColumn("id", one_spelling("id"))
+    return audience.retention(_furthest_positions(spark, data_dir), run_metadata_stage(spark, catalog, paths))
 
 
 def event_table_cleanup(spark: SparkSession, data_dir: str, zone: str = PARTITION_ZONE) -> DataFrame:
