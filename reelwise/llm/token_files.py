@@ -9,6 +9,7 @@ has checkpoints from which decoding can start, and a checksum of its ids.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,9 @@ _WORD = np.uint64(32)
 # Words that a worker remembers the ids of; beyond it, it starts afresh.
 CACHED_WORDS = 2_000_000
 
+# Marks that may follow a word. Without those that special tokens hold.
+_MARKS = b"!\"#$%&()*+,-./:;=?@[]^_`{}~"
+
 _BLOCK = "part int, block int, doc_ids array<long>, lengths array<int>"
 
 
@@ -111,24 +115,27 @@ class Coder:
 _ids_of_words: dict[bytes, bytes] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers what words became.
 
     The tokenizer must ignore case, drop white space, never join what it
-    separates, take letters apart from what follows them, and mark the last piece
-    of a word in its vocabulary.
+    separates, take letters apart from what follows them, know plain letters by
+    themselves, and mark the last piece of a word in its vocabulary.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.last = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(tokenizer.get_vocab_size())])
-        self.stops = {stop: self._encode([stop])[0] for stop in (b".", b",")}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [_packed(f.ids) for f in found]
 
-    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
         """Ids of words of letters only, encoded as one text and cut at the marks."""
         ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
         ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
@@ -139,15 +146,22 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Add the ids of new words to those remembered."""
-        # A word with a full stop or comma is its letters and the stop.
-        stopped = {w for w in words if w[-1:] in self.stops and w[-2:-1].isalpha()}
-        new = list((words - stopped) | ({w[:-1] for w in stopped} - _ids_of_words.keys()))
-        plain = [w.decode().isalpha() for w in new]
-        letters, other = ([w for w, p in zip(new, plain) if p == kind] for kind in (True, False))
+        # A word with marks behind it is its letters and the marks.
+        marked = {}
+        for word in words:
+            bare = word.rstrip(_MARKS)
+            if len(bare) < len(word) and bare.decode()[-1:].lower()[-1:].isalpha():
+                marked[word] = bare, word[len(bare):]
+        new = (words - marked.keys()) | (set().union(*marked.values()) - _ids_of_words.keys())
+        plain, letters, other = [], [], []
+        for word in new:
+            (plain if word.isalpha() and word.islower() else letters if word.decode().isalpha() else other).append(word)
+        pieces = self.tokenizer.model.tokenize
+        _ids_of_words.update((w, _packed([p.id for p in pieces(w.decode())])) for w in plain)
         for low in range(0, len(letters), 1000):
-            _ids_of_words.update(zip(letters[low:low + 1000], self._encode_plain(letters[low:low + 1000])))
+            _ids_of_words.update(zip(letters[low:low + 1000], self._encode_letters(letters[low:low + 1000])))
         _ids_of_words.update(zip(other, self._encode(other)))
-        _ids_of_words.update((w, _ids_of_words[w[:-1]] + self.stops[w[-1:]]) for w in stopped)
+        _ids_of_words.update((w, _ids_of_words[bare] + _ids_of_words[marks]) for w, (bare, marks) in marked.items())
 
     def encode(self, batch: list[str | None]) -> list[bytes]:
         """Ids of each whole text and the end id, as little-endian 32-bit integers."""
