@@ -8,13 +8,16 @@ The variants are dealt by their leading bits. A fingerprint travels once to
 each prefix that its variants can have, with the number of bits still free to
 flip, and its variants under that prefix are spelled out where they are
 compared. The shuffle then carries a few dozen short rows a fingerprint rather
-than thousands.
+than thousands. Where many fingerprints crowd under one prefix, as those of near
+copies do, they are dealt again by more bits until every block is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,9 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Fingerprints that share a prefix, on average; their variants are compared at once.
 BLOCK = 1024
+# A block with more variants than this is dealt again, by so many more bits.
+BLOCK_VARIANTS = 1 << 23
+MORE_BITS = 8
 
 # Which of the eight bits are set in each byte value, most significant first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -75,20 +81,16 @@ def _masks(bits: range, flips: int) -> np.ndarray:
     return np.array([sum(1 << b for b in some) for some in combinations(bits, flips)], dtype=np.uint64)
 
 
-def _block_links(fps: np.ndarray, prefix: tuple[int, int], left: np.ndarray, masks: list[np.ndarray],
-                 part: int, parts: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the fingerprints whose variants meet under one prefix."""
-    tail = np.uint64((1 << (64 - prefix[1])) - 1)
-    moved = (fps & tail) | np.uint64(prefix[0] << (64 - prefix[1]))
+def _block_links(fps: np.ndarray, prefix: int, bits: int, left: np.ndarray, masks: list[np.ndarray],
+                 max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the fingerprints whose variants meet under one prefix of so many bits."""
+    tail = np.uint64((1 << (64 - bits)) - 1)
+    moved = (fps & tail) | np.uint64(prefix << (64 - bits) & 0xFFFFFFFFFFFFFFFF)
     variants, owners = [], []
     for flips, mask in enumerate(masks):
         able = np.flatnonzero(left >= flips)
-        found, owner = (moved[able, None] ^ mask[None, :]).ravel(), np.repeat(able, len(mask))
-        if parts > 1:
-            here = texts.mix(found) % np.uint64(parts) == part
-            found, owner = found[here], owner[here]
-        variants.append(found)
-        owners.append(owner)
+        variants.append((moved[able, None] ^ mask[None, :]).ravel())
+        owners.append(np.repeat(able, len(mask)))
     variant, owner = np.concatenate(variants), np.concatenate(owners)
     order = np.argsort(variant)
     variant, owner = variant[order], owner[order]
@@ -100,6 +102,43 @@ def _block_links(fps: np.ndarray, prefix: tuple[int, int], left: np.ndarray, mas
     return fps[linked], fps[roots[linked]]
 
 
+def _deal(rows: DataFrame, bits: int, more: int, radius: int) -> DataFrame:
+    """(prefix, fp, left) for prefixes with ``more`` bits than the ``bits`` that those of ``rows`` have."""
+    moves = F.array(*[F.array(*[F.struct(F.lit(int(mask)).cast("long").alias("mask"), F.lit(flips).alias("flips"))
+                                for flips in range(min(left, more) + 1) for mask in _masks(range(more), flips)])
+                      for left in range(radius + 1)])
+    own = F.shiftrightunsigned("fp", 64 - bits - more).bitwiseAND(F.lit((1 << more) - 1).cast("long"))
+    return rows.select("prefix", "fp", "left", F.explode(moves[F.col("left")]).alias("move")).select(
+        F.shiftleft("prefix", more).bitwiseOR(own.bitwiseXOR(F.col("move.mask"))).alias("prefix"), "fp",
+        (F.col("left") - F.col("move.flips")).alias("left"))
+
+
+def deal_blocks(fingerprints: DataFrame, radius: int) -> list[tuple[int, DataFrame]]:
+    """Pairs of a number of bits and the (prefix, fp, left) rows dealt by so many leading bits.
+
+    Every variant within ``radius`` bits of a fingerprint is under exactly one of
+    its prefixes, with ``left`` bits still free to flip. No prefix has more than
+    ``BLOCK_VARIANTS`` variants, unless all bits are dealt; then it is one variant
+    with the few fingerprints around it.
+    """
+    spark = fingerprints.sparkSession
+    work = new_work_dir(spark, "simhash-blocks")
+    rows = fingerprints.select(F.lit(0).cast("long").alias("prefix"), "fp", F.lit(radius).alias("left"))
+    bits, more, blocks = 0, max(1, int(np.ceil(np.log2(fingerprints.count() / BLOCK + 1)))), []
+    while True:
+        rows, bits = _deal(rows, bits, more, radius), bits + more
+        if bits == 64:
+            return [*blocks, (bits, rows)]
+        sizes = F.array(*[F.lit(sum(comb(64 - bits, flips) for flips in range(left + 1))).cast("long") for left in range(radius + 1)])
+        (rows.groupBy("prefix").agg(F.sum(sizes[F.col("left")]).alias("variants"))
+         .filter(F.col("variants") > BLOCK_VARIANTS).select("prefix").write.parquet(f"{work}/{bits}"))
+        crowded = spark.read.parquet(f"{work}/{bits}")
+        if crowded.isEmpty():
+            return [*blocks, (bits, rows)]
+        blocks.append((bits, rows.join(crowded, "prefix", "left_anti")))
+        rows, more = rows.join(crowded, "prefix", "left_semi"), min(MORE_BITS, 64 - bits)
+
+
 def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct ``fp`` at most ``max_bits`` (even) bits apart.
 
@@ -109,25 +148,19 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if max_bits % 2:
         raise ValueError("max_bits must be even: both sides go half the way")
     radius = max_bits // 2
-    bits = max(1, int(np.ceil(np.log2(fingerprints.count() / BLOCK + 1))))
-    masks = [_masks(range(64 - bits), flips) for flips in range(radius + 1)]
-    moves = F.array(*[F.struct(F.lit(int(mask)).cast("long").alias("mask"), F.lit(radius - flips).alias("left"))
-                      for flips in range(min(radius, bits) + 1) for mask in _masks(range(bits), flips)])
-    dealt = fingerprints.select("fp", F.explode(moves).alias("move")).select(
-        F.shiftrightunsigned("fp", 64 - bits).bitwiseXOR(F.col("move.mask")).alias("prefix"), "fp", "move.left")
-    # A prefix with many fingerprints is compared in several parts, each with a share of the variants.
-    parts = (dealt.filter(F.col("left") == radius).groupBy("prefix").count()
-             .select("prefix", F.ceil(F.col("count") / (4 * BLOCK)).cast("int").alias("parts")))
-    dealt = (dealt.join(parts, "prefix", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        prefix, part, parts = (int(block[c].iloc[0]) for c in ("prefix", "part", "parts"))
-        a, b = _block_links(block["fp"].to_numpy().view(np.uint64), (prefix, bits), block["left"].to_numpy(),
-                            masks, part, parts, max_bits)
-        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    return dealt.groupBy("prefix", "part").applyInPandas(run, "a long, b long")
+
+    def links(bits: int, rows: DataFrame) -> DataFrame:
+        masks = [_masks(range(64 - bits), flips) for flips in range(min(radius, 64 - bits) + 1)]
+
+        def run(block: pd.DataFrame) -> pd.DataFrame:
+            block = block.sort_values("fp")  # blocks then agree on roots, which leaves fewer different links
+            a, b = _block_links(block["fp"].to_numpy().view(np.uint64), int(block["prefix"].iloc[0]), bits,
+                                block["left"].to_numpy(), masks, max_bits)
+            return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+        return rows.groupBy("prefix").applyInPandas(run, "a long, b long")
+
+    return reduce(DataFrame.unionByName, [links(bits, rows) for bits, rows in deal_blocks(fingerprints, radius)])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -1,6 +1,8 @@
 """Near-duplicate components against comparing every pair."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -52,6 +54,33 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_crowded_prefixes_are_dealt_again(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_VARIANTS", 60_000)
+    rng = random.Random(6)
+    centres = 0xFEDCBA9876543210, 0xFEDCBA9876543210 ^ 0o222222  # six bits apart, none of which changes below
+    prints = {rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(0, 60, 3), rng.randint(0, 5))) for _ in range(400)}
+    signed = [p - (1 << 64) if p >> 63 else p for p in sorted(prints)]
+    df = spark.createDataFrame([(p,) for p in signed], "fp long")
+    blocks = simhash.deal_blocks(df, 2)
+    assert len(blocks) > 2
+    spelled = 0
+    for bits, rows in blocks:
+        size = [1, 65 - bits, 65 - bits + math.comb(64 - bits, 2)]
+        variants = Counter()
+        for r in rows.collect():
+            variants[r.prefix] += size[r.left]
+        assert max(variants.values(), default=0) <= 60_000
+        spelled += sum(variants.values())
+    assert spelled == len(signed) * (1 + 64 + math.comb(64, 2))
+
+    roots = {r.node: r.root for r in simhash.star_components(simhash.link_fingerprints(df)).collect()}
+    found, expected = {}, {}
+    for i, g in plain_components(sorted(prints)).items():
+        found.setdefault(roots.get(signed[i], signed[i]), set()).add(i)
+        expected.setdefault(g, set()).add(i)
+    assert len(expected) > 1 and sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, "x", 1)]])
 def test_empty_and_null_tables(spark, rows):
     found = simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
