@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -251,7 +253,21 @@ def sample_texts(data: np.ndarray, starts: np.ndarray, keys: np.ndarray, pieces:
     return result
 
 
-def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
+def _spell(lists: pa.ListArray, model: SentencePieceProcessor) -> list[str | None]:
+    """The text that each list of ids spells, null for a null list."""
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+    return [model.decode(ids[i:j].tolist()) if valid else None
+            for i, j, valid in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+
+
+def round_trip(lists: pa.ListArray, text: pa.Array, model: SentencePieceProcessor) -> tuple[pa.Array, pa.Array]:
+    """The XXH64 of what each list of ids spells, as a signed long, and whether that equals ``text``; null texts are empty."""
+    spelled = _spell(lists, model)
+    sums = np.array([xxhash.xxh64_intdigest(x.encode()) for x in spelled], np.uint64)
+    return pa.array(sums.view(np.int64)), pc.equal(pa.array(spelled, text.type), text.fill_null(""))
+
+
+def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, check: bool = False) -> DataFrame:
     """(doc_id, sample, ids, log_prob, log_inclusion): up to ``samples`` segmentations of each whole text.
 
     Samples of a text are distinct; a text with fewer segmentations has fewer
@@ -259,32 +275,41 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
     segmentation's probability among all of the text; ``log_inclusion`` the one of
     being drawn, so that weighting samples by the ratio makes sums over them
     unbiased. Draws depend on ``doc_id`` alone; repeated rows repeat them.
+
+    With ``check``, the ids of every row are decoded again: ``decoded_xxh64`` is the
+    hash of the decoded text and ``intact`` tells whether it equals the original.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(ids: pa.Array, turn: int, counts: np.ndarray, found: np.ndarray, *scores: np.ndarray) -> pa.RecordBatch:
+        model = SentencePieceProcessor(model_proto=proto) if check else None
+
+        def rows(own: pa.RecordBatch, turn: int, counts: np.ndarray, found: np.ndarray, *scores: np.ndarray) -> pa.RecordBatch:
             ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+            lists = pa.ListArray.from_arrays(ends, pa.array(found.astype(np.int32)))
             return pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.full(len(ids), turn, np.int32)), pa.ListArray.from_arrays(ends, pa.array(found.astype(np.int32))),
-                 *map(pa.array, scores)], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                [own.column(0), pa.array(np.full(len(own), turn, np.int32)), lists, *map(pa.array, scores),
+                 *(round_trip(lists, own.column(1), model) if check else ())], names)
 
         for batch in batches:
             keys = texts.mix(batch.column(2).to_numpy().view(np.uint64))
             for first, last, data, starts in texts.passes(batch.column(1)):
-                ids = batch.column(0)[first:last]
+                part = batch.select(["doc_id", "text"]).slice(first, last - first)
                 full = np.diff(starts) > 0
                 none = np.zeros((~full).sum())
-                yield rows(ids.filter(pa.array(~full)), 0, none, none[:0], none, none)
+                yield rows(part.filter(pa.array(~full)), 0, none, none[:0], none, none)
                 if full.any():
-                    own, seeds = ids.filter(pa.array(full)), keys[first:last][full]
+                    own, seeds = part.filter(pa.array(full)), keys[first:last][full]
                     found = sample_texts(data, np.append(starts[:-1][full], starts[-1]), seeds, shared.value, samples)
                     for turn, (member, *values) in enumerate(found):
                         yield rows(own.take(pa.array(member)), turn, *values)
 
+    proto = SentencePieceProcessor(model_file=model_file).serialized_model_proto() if check else None
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
-        run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
+    schema = f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
+    schema += ", decoded_xxh64 long, intact boolean" if check else ""
+    names = ["doc_id", "sample", "ids", "log_prob", "log_inclusion", *(["decoded_xxh64", "intact"] if check else [])]
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(run, schema)
 
 
 def decode(samples: DataFrame, model_file: str) -> DataFrame:
@@ -295,8 +320,8 @@ def decode(samples: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            text = [None if ids is None else model.decode(ids) for ids in batch.column(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], schema.names)
+            text = pa.array(_spell(batch.column(place), model), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, text], schema.names)
 
     proto = SentencePieceProcessor(model_file=model_file).serialized_model_proto()
     return samples.mapInArrow(run, schema)
@@ -308,5 +333,5 @@ def default_model() -> str:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return sample_segmentations(texts.read(spark, data_dir, "documents"), default_model())
+    """Two sampled segmentations of every document, each decoded again and compared with its text."""
+    return sample_segmentations(texts.read(spark, data_dir, "documents"), default_model(), check=True)

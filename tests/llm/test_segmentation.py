@@ -4,6 +4,9 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import xxhash
+from sentencepiece import SentencePieceProcessor
 
 from reelwise.llm import segmentation
 
@@ -77,3 +80,17 @@ def test_round_trip_and_odd_rows(spark, sf001):
     rows = segmentation.decode(segmentation.sample_segmentations(docs, model), model).collect()
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows) == 400
     assert all(r.text == texts[r.doc_id] and r.log_prob <= 0 and r.log_inclusion <= 0 for r in rows)
+
+
+def test_every_document_is_decoded_and_compared(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = segmentation.document_segmentations(spark, sf0001).drop("ids").collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    assert all(r.intact and r.decoded_xxh64 % 2 ** 64 == xxhash.xxh64_intdigest(texts[r.doc_id] or "") for r in rows)
+
+
+def test_texts_that_do_not_survive_are_noticed():
+    model = SentencePieceProcessor(model_file=segmentation.default_model())
+    ids = pa.array([model.encode("good words"), model.encode("good words"), []], pa.list_(pa.int32()))
+    sums, intact = segmentation.round_trip(ids, pa.array(["good words", "good  words", None]), model)
+    assert intact.to_pylist() == [True, False, True] and sums[0] == sums[1] != sums[2]
