@@ -188,12 +188,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component, the one with the smallest id.
 
-    A row without an id stays only if no row of its component has one. Ids are
-    expected to be unique; rows that repeat the chosen id stay together.
+    A row without an id stays only if no row of its component has one, and then
+    alone. Ids are expected to be unique; rows that repeat the chosen id stay together.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    def signed(text: str | None) -> int:
+        found = fingerprint(text, shingle_words)
+        return found - (1 << 64) if found >> 63 else found
+
+    found = near_duplicates(docs, shingle_words, max_bits)
+    ids = found.filter("component_id is not null").select(F.col("component_id").alias("kept_id")).distinct()
+    nameless = found.filter("component_id is null").select("fp", "root").distinct()
+    chosen = (docs.filter("doc_id is null").select(F.struct("*").alias("doc"), F.udf(signed, "long")("text").alias("fp"))
+              .join(nameless, "fp").dropDuplicates(["root"]).select("doc.*"))
+    return docs.join(ids, F.col("doc_id") == F.col("kept_id"), "left_semi").union(chosen)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.one_of_each(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "fp", "root"]
     assert sorted(r.doc_id for r in kept.collect()) == [1, 7, 8]
+
+
+def test_documents_without_ids_are_deduplicated(spark):
+    named, nameless = (" ".join(f"{c}{i}" for i in range(400)) for c in "ab")
+    rows = [(1, named, "x", 1), (None, named, "x", 1), (None, nameless, "x", 1), (None, nameless + " end", "x", 1), (None, nameless, "y", 2)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (1, "a")]
