@@ -166,17 +166,17 @@ def _own_rows(edge: Edge) -> Iterator[tuple]:
         children, ends = 1, _NO_ENDS
 
 
-def _shared_rows(edge: Edge, part: int) -> Iterator[tuple]:
+def _shared_rows(edge: Edge, part: int, chars: int) -> Iterator[tuple]:
     """Rows for the nodes of an edge that other tasks may have; sums are of what hangs on the node here alone."""
     ids = ",".join(map(str, sorted(edge.ends)))
     for depth in range(edge.high, edge.low if edge.above else -1, -1):
         node, above = edge.path[depth], edge.path[depth - 1] if depth else None
         size = edge.sizes[depth - 1] if depth else 0
         own = (edge.n_convs, edge.n_children, edge.n_leaves, edge.saved) if depth == edge.high else (edge.n_convs, 0, 0, 0)
-        yield edge.first, depth, None, *own, None, node, above, size, part, 0, ids[:ENDS_CHARS] if depth == edge.high else ""
-    for place in range(ENDS_CHARS, len(ids), ENDS_CHARS):
+        yield edge.first, depth, None, *own, None, node, above, size, part, 0, ids[:chars] if depth == edge.high else ""
+    for place in range(chars, len(ids), chars):
         yield (edge.first, edge.high, None, 0, 0, 0, 0, None, edge.path[edge.high], edge.path[edge.high - 1] if edge.high else None, 0, part,
-               place // ENDS_CHARS, ids[place:place + ENDS_CHARS])
+               place // chars, ids[place:place + chars])
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -208,7 +208,7 @@ def _prefixes(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes], list[in
         yield conv_id, [_ROOT, *hashes[low:high]], sizes[low:high]
 
 
-def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grow(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[pa.RecordBatch]:
     """The nodes of the trie over the conversations of one task."""
     trie, first, last = Trie(), None, None
     for batch in batches:
@@ -220,7 +220,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # An edge that was split later still ends where its conversation does.
     trie.sum_up([first, last, trie.root])
     part = TaskContext.get().partitionId()
-    yield from _batches((row for edge in trie.edges for row in (_shared_rows(edge, part) if edge.shared else _own_rows(edge))), _SHARED)
+    yield from _batches((row for edge in trie.edges for row in (_shared_rows(edge, part, chars) if edge.shared else _own_rows(edge))), _SHARED)
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +271,9 @@ def nodes(conversations: DataFrame) -> DataFrame:
     hashed.write.parquet(f"{work}/turns")
     hashed = spark.read.parquet(f"{work}/turns")
     kinds = ", ".join(f"{f.name} {kind}" for f, kind in zip(_SHARED, ["long"] * 7 + ["string", "binary", "binary", "long", "int", "int", "string"]))
-    hashed.repartitionByRange("turns", "conv_id").sortWithinPartitions("turns", "conv_id").mapInArrow(_grow, kinds).write.parquet(f"{work}/parts")
+    chars = ENDS_CHARS
+    ordered = hashed.repartitionByRange("turns", "conv_id").sortWithinPartitions("turns", "conv_id")
+    ordered.mapInArrow(lambda batches: _grow(batches, chars), kinds).write.parquet(f"{work}/parts")
     found = spark.read.parquet(f"{work}/parts")
     columns = _FIELDS.names
     # Two paths for each task of the step before, so a single task can hold them.
