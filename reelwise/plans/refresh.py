@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import ids
-from reelwise.operators.model import AlsParams
+from reelwise.operators.model import BLOCKS, AlsParams
 from reelwise.plans import loading, serving
 from reelwise.plans.stages import StagePaths, run_ratio_stages, training_rows
 from reelwise.plans.training import build_lists
@@ -58,13 +58,15 @@ def run_refresh(
     repair_catalog: bool = False,
     bad_rows: str = "quarantine",
     csv_path: str | None = None,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """One run; returns the stored documents ``run_id, user_id, movies_id``.
 
     ``ratings`` adds legacy ratings to the viewing history. ``repair_catalog``
     fills missing ids and durations instead of rejecting the rows. ``bad_rows``
     is ``quarantine``, ``drop`` or ``fail``, which ends the run before anything is
-    published. ``csv_path`` also saves the published lists as CSV.
+    published. ``csv_path`` also saves the published lists as CSV. ``blocks`` sets how
+    many blocks ALS works on at a time.
     """
     paths = StagePaths(work_dir)
     if ratings is not None:
@@ -76,7 +78,7 @@ def run_refresh(
     if demo_lists is not None:
         lists = demo_lists
     else:
-        lists = build_lists(spark, training_rows(ratios), params, stored_params, cached=cached)
+        lists = build_lists(spark, training_rows(ratios), params, stored_params, cached=cached, blocks=blocks)
     stored = serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"))
     if csv_path:
         history.export_csv(stored, csv_path)

@@ -196,9 +196,13 @@ def build_lists(
     n: int = TOP_N,
     seed: int = DEFAULT_SEED,
     cached: list[Encoded] | None = None,
+    blocks: int = model.BLOCKS,
 ) -> DataFrame:
     """Personal lists from a fitted ALS model plus the anonymous row.
 
+    ``blocks`` is the number of blocks of users and of movies that ALS works on at a
+    time; very large training tables need more.
+
     The result is lazy and reads cached training rows and codes; pass a list
     as ``cached`` to receive them and release them once the lists are stored.
     """
@@ -206,7 +210,7 @@ def build_lists(
     enc = encode(rows)
     if cached is not None:
         cached.append(enc)
-    fitted = model.fit(enc.coded, chosen, seed)
+    fitted = model.fit(enc.coded, chosen, seed, blocks)
     personal = recommend.personal_lists(fitted, enc.coded, enc.codes, n)
     return recommend.with_anonymous(personal, recommend.anonymous_list(enc.rows, n))
 

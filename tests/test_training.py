@@ -172,6 +172,33 @@ def test_best_unseen_matches_brute_force_scoring(spark, sf0001):
         assert got[u] == want, u
 
 
+@pytest.mark.parametrize("movies_sent", [10_000, 900])
+def test_bounded_search_is_exact_and_skips_most_pairs(spark, movies_sent):
+    import numpy as np
+
+    from reelwise.operators import recommend
+
+    class Fitted:
+        """Made-up factors: few movies are liked a lot, some score alike, some users like nothing."""
+
+        draw = np.random.default_rng(4)
+        users = draw.integers(0, 4, (300, 6)) * (draw.random((300, 1)) > 0.05)
+        items = draw.integers(0, 5, (3000, 6)) * (10 / (1 + draw.permutation(3000) // 3))[:, None].round(1)
+        userFactors = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(users.astype(float))], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(items.astype(float))], "id int, features array<float>")
+
+    pairs = [(u, m) for u in range(300) for m in {(u * k * k) % 3000 for k in range(1, 2 + u % 40)}] + [(7, m) for m in range(3000)]
+    coded = spark.createDataFrame(pairs, "user_idx int, movie_idx int")
+    got = {r.user_idx: r.movies for r in recommend.best_unseen(Fitted, coded, 10, movies_sent).collect()}
+    seen = {u: {m for v, m in pairs if v == u} for u in range(300)}
+    scores = Fitted.users @ Fitted.items.astype(np.float32).astype(np.float64).T
+    want = {u: sorted((m for m in range(3000) if m not in seen[u]), key=lambda m: (-scores[u, m], m))[:10] for u in range(300) if u != 7}
+    assert got == want
+    catalog = recommend.Catalog(np.arange(3000), Fitted.items)
+    catalog.best(Fitted.users, np.zeros(0, np.int64), np.zeros(0, np.int64), 10)
+    assert catalog.scored < scores.size / 4
+
+
 def test_stored_tuning_is_used_for_the_same_tables(spark, sf0001, tmp_path):
     from reelwise.settings import model_store
 
