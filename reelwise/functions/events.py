@@ -36,15 +36,19 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-# Members of a message: (column prefix, JSON path).
+# Members of a message: (column prefix, JSON path). The message is the first element of an array.
 _MEMBERS = (
-    ("mid", "$.movie_id"),
-    ("ft", "$.frame_time"),
-    ("ev", "$.event"),
-    ("et", "$.event.type"),
-    ("ets", "$.event.timestamp"),
+    ("mid", "$[0].movie_id"),
+    ("ft", "$[0].frame_time"),
+    ("ev", "$[0].event"),
+    ("et", "$[0].event.type"),
+    ("ets", "$[0].event.timestamp"),
 )
 
+# The parser passes over what follows a complete value. A message is therefore read together
+# with this mark behind it, which is only found if nothing else stands between.
+_END = "end of message"
+
 
 def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``errors`` and the typed members ``_movie_id, _frame_time,
@@ -63,19 +67,21 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = messages.columns
     text = message_text(F.col(value))
-    parsed = messages.select("*", text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    read = messages.select("*", text.alias("_text"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))).alias("_read"))
+    whole_text = F.try_variant_get("_read", "$[1]", "string") == _END
+    parsed = read.withColumn("_v", F.when(whole_text, F.col("_read"))).drop("_read")
     v = F.col("_v")
     looked_up = parsed.select(
-        *keep, "_text", F.col("_v").isNull().alias("_no_json"), is_object(v).alias("_obj"),
+        *keep, "_text", F.col("_v").isNull().alias("_no_json"), is_object(_member(v, "$[0]")).alias("_obj"),
         *[F.schema_of_variant(_member(v, path)).alias(f"_{p}_t") for p, path in _MEMBERS],
-        F.try_variant_get(v, "$.movie_id", "string").alias("_mid_s"),
+        F.try_variant_get(v, "$[0].movie_id", "string").alias("_mid_s"),
         # parsing drops the fraction of 1.0, so whether a number is an integer shows in the text only
-        F.get_json_object("_text", "$.movie_id").rlike("^-?[0-9]+\\z").alias("_mid_int"),
-        F.try_variant_get(v, "$.frame_time", "bigint").alias("_ft_l"),
-        F.try_variant_get(v, "$.frame_time", "string").alias("_ft_s"),
-        F.try_variant_get(v, "$.event.type", "string").alias("_et_s"),
-        F.try_variant_get(v, "$.event.timestamp", "bigint").alias("_ets_l"),
-        F.try_variant_get(v, "$.event.timestamp", "string").alias("_ets_s"),
+        F.regexp_extract(F.get_json_object("_text", "$.movie_id"), "^-?[0-9]+\\z", 0).alias("_mid_int"),
+        F.try_variant_get(v, "$[0].frame_time", "bigint").alias("_ft_l"),
+        F.try_variant_get(v, "$[0].frame_time", "string").alias("_ft_s"),
+        F.try_variant_get(v, "$[0].event.type", "string").alias("_et_s"),
+        F.try_variant_get(v, "$[0].event.timestamp", "bigint").alias("_ets_l"),
+        F.try_variant_get(v, "$[0].event.timestamp", "string").alias("_ets_s"),
     )
 
     def whole(p: str) -> Column:
@@ -92,7 +98,9 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
     typed = looked_up.select(
         *keep, "_text", "_no_json", "_obj", "_mid_t", "_ft_t", "_ev_t", "_et_t", "_ets_t",
         ev_obj.alias("_ev_obj"),
-        F.when(obj & ((mid_t == "STRING") | (mid_t.rlike(_INT_TYPE) & F.col("_mid_int"))), F.col("_mid_s")).alias("_movie_id"),
+        F.when(obj & ((mid_t == "STRING") | (mid_t.rlike(_INT_TYPE) & (F.col("_mid_int") != ""))), F.col("_mid_s"))
+        # integers too long for any number type keep their text
+        .when(obj & mid_t.rlike(_NUMBER_TYPE) & (F.col("_mid_int") != ""), F.col("_mid_int")).alias("_movie_id"),
         F.when(obj, whole("ft")).alias("_frame_time"),
         F.when(ev_obj & (F.col("_et_t") == "STRING"), F.col("_et_s")).alias("_event_type"),
         F.when(ev_obj, whole("ets")).alias("_event_timestamp"),
@@ -121,6 +129,7 @@ def with_message_checks(messages: DataFrame, value: str = "value") -> DataFrame:
         (obj & given("ft") & F.col("_frame_time").isNull(), "frame_time is not a whole number"),
         (obj & (F.col("_frame_time") < 0), "frame_time is negative"),
         (obj & absent("ev"), "event is missing"),
+        (obj & json_null("ev"), "event is null"),
         (obj & given("ev") & ~ev_obj, "event is not an object"),
         (ev_obj & json_null("et"), "event.type is null"),
         (ev_obj & given("et") & ~F.coalesce(F.col("_event_type").isin(*EVENT_TYPES), F.lit(False)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ids import hash_unit
 from reelwise.settings import DEFAULT_SEED
-from reelwise.sources.tables import if_stored
+from reelwise.sources.tables import if_stored, read_stage, write_stage
 
 
 @dataclass(frozen=True)
@@ -175,14 +175,13 @@ def trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
 
 def store_trials(trials: DataFrame, path: str) -> None:
     """Persist the trials table; the best row is what later training uses."""
-    trials.coalesce(1).write.mode("overwrite").json(path)
+    write_stage(trials.coalesce(1), path)
 
 
 def load_best(spark: SparkSession, path: str) -> AlsParams | None:
     """The stored winner (lowest rmse, then trial), or None when nothing is stored."""
-    trials = if_stored(lambda: spark.read.schema(
-        "trial int, rank int, regular double, iter int, alpha double, rmse double, best boolean"
-    ).json(path))
+    trials = if_stored(lambda: read_stage(
+        spark, path, "trial int, rank int, regular double, iter int, alpha double, rmse double, best boolean"))
     row = trials.where(F.col("best")).orderBy("rmse", "trial").limit(1).collect() if trials is not None else []
     if not row:
         return None

@@ -67,6 +67,7 @@ EVENT_VALIDATE_SQL = _MESSAGE_MEMBERS_SQL + """
     CASE WHEN obj AND ft_t <> 'NULL' AND frame_time IS NULL THEN 'frame_time is not a whole number' END,
     CASE WHEN obj AND frame_time < 0 THEN 'frame_time is negative' END,
     CASE WHEN obj AND ev_t IS NULL THEN 'event is missing' END,
+    CASE WHEN obj AND ev_t = 'NULL' THEN 'event is null' END,
     CASE WHEN obj AND ev_t IS NOT NULL AND ev_t <> 'NULL' AND NOT ev_obj THEN 'event is not an object' END,
     CASE WHEN ev_obj AND et_t = 'NULL' THEN 'event.type is null' END,
     CASE WHEN ev_obj AND et_t <> 'NULL' AND coalesce(event_type NOT IN ('starting', 'stopped', 'viewed'), true)
@@ -155,11 +156,11 @@ def playback_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_topic_stream(
         spark, data_dir, options={"pathGlobFilter": "playback_messages.parquet"}
     )
-    queries = ingest.start_stream_ingest(
+    query = ingest.start_stream_ingest(
         stream, f"{work}/movie_frame", f"{work}/quarantine", f"{work}/checkpoints",
         available_now=True,
     )
-    ingest.run_until_caught_up(queries)
+    ingest.run_until_caught_up([query])
     return ingest.read_event_table(spark, f"{work}/movie_frame")
 
 

@@ -4,7 +4,7 @@
 ``metadata``    catalog export -> one duration per canonical movie id
 ``watch ratio`` watch time joined to metadata, metric / duration
 
-Every stage overwrites its Parquet output and the next stage reads it back
+Every stage writes a new snapshot and the next stage reads it back
 with the declared schema. Reading the snapshot back also cuts the lineage, so
 a lost executor later in the run recomputes from the snapshot, not from the
 raw events.
@@ -125,8 +125,8 @@ def run_metadata_stage(
 def _freeze(spark: SparkSession, df: DataFrame, paths: StagePaths) -> DataFrame:
     """Write ``df`` once and read it back, so random values are drawn once."""
     path = f"{paths.root}/stages/metadata_repaired"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    tables.write_stage(df, path)
+    return tables.read_stage(spark, path, df.schema)
 
 
 def run_watch_ratio_stage(spark: SparkSession, paths: StagePaths) -> DataFrame:

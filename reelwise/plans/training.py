@@ -18,6 +18,7 @@ from reelwise.plans import sql_expr
 from reelwise.plans.stages import StagePaths, training_rows
 from reelwise.plans.watching import watch_ratios
 from reelwise.settings import DEFAULT_SEED, TOP_N, model_store, new_work_dir
+from reelwise.sources.tables import read_stage
 
 _TRAINING_SQL = f"SELECT * FROM ({sql_expr.watch_ratio_sql()}) r WHERE metric IS NOT NULL"
 
@@ -178,7 +179,7 @@ def run_tuning(spark: SparkSession, rows: DataFrame, out_dir: str,
     model.store_trials(frame, f"{out_dir}/als_trials")
     if store:
         model.store_trials(frame, f"{store}/als_trials")
-    return spark.read.schema(frame.schema).json(f"{out_dir}/als_trials")
+    return read_stage(spark, f"{out_dir}/als_trials", frame.schema)
 
 
 def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,10 @@ SCHEMAS = {
 }
 
 
+# Snapshots of a stage are folders numbered from 1.
+_SNAPSHOT = "snapshot-"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the project's tables from a folder of Parquet tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -122,9 +126,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stage snapshot with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+def _snapshots(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of the snapshots below ``path``, and whether each was written to its end."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [found.getPath().getName() for found in files.listStatus(folder)] if files.exists(folder) else []
+    numbers = {int(name.removeprefix(_SNAPSHOT)): name for name in names if name.startswith(_SNAPSHOT)}
+    return {number: files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")) for number, name in numbers.items()}
+
+
+def read_stage(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The newest complete snapshot of a stage, with its declared schema."""
+    whole = [number for number, complete in _snapshots(spark, path).items() if complete]
+    return spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOT}{max(whole, default=0)}")
 
 
 def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -138,12 +153,15 @@ def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
 
 
 def write_stage(df: DataFrame, path: str) -> None:
-    """Replace a stage's output with ``df``.
+    """Write ``df`` as the stage's new snapshot.
 
-    The write is a single Spark job; its output becomes visible only when
-    every task has committed, so a failed run leaves the previous snapshot.
+    Every write gets a folder of its own, which readers turn to once it is
+    complete. A failed run leaves the previous snapshot as it was, and a job that
+    still reads that one isn't disturbed. Old snapshots stay until whoever owns the
+    folder removes them.
     """
-    df.write.mode("overwrite").parquet(path)
+    number = max(_snapshots(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/{_SNAPSHOT}{number}")
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

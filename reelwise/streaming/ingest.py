@@ -12,10 +12,10 @@ One transform, :func:`to_event_rows`, serves both paths:
 Rejected messages keep their position and the list of broken rules and go
 to a quarantine folder.
 
-The streaming path is a Structured Streaming query per output (event table,
-quarantine) with its own checkpoint: the source offsets and the file sink's
-commit log make each message land exactly once, also across restarts. The
-batch path stores the positions it has loaded for the same effect.
+The streaming path is one Structured Streaming query that reads the topic once
+and writes both outputs. Each micro-batch has folders of its own, so a batch that
+is repeated after a restart replaces what it wrote before. The batch path stores
+which offsets it has loaded, as intervals, for the same effect.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.functions import events as ev
 from reelwise.functions.ids import uuid5
+from reelwise.operators import intervals
 from reelwise.settings import DEFAULT_EVENT_TYPE, PARTITION_ZONE
-from reelwise.sources.tables import EVENT_TABLE, PLAYBACK_MESSAGES, if_stored
+from reelwise.sources.tables import EVENT_TABLE, PLAYBACK_MESSAGES, if_stored, read_stage, write_stage
 
 EVENT_COLUMNS = [f.name for f in EVENT_TABLE.fields]
 
@@ -106,22 +107,6 @@ LOAD_LOG = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("day", T.IntegerType()),
 ])
-POSITIONS = T.StructType([f for f in PLAYBACK_MESSAGES.fields if f.name in ("topic", "partition", "offset")])
-_POSITION = POSITIONS.fieldNames()
-
-
-def _not_loaded(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages whose position is not among the stored ones.
-
-    Only stored positions inside the offset range that the messages have in
-    their topic partition are compared.
-    """
-    ranges = messages.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_low"), F.max("offset").alias("_high"))
-    # one row per topic partition: a bounded broadcast
-    near = positions.join(F.broadcast(ranges), ["topic", "partition"]).where(
-        F.col("offset").between(F.col("_low"), F.col("_high")))
-    return messages.join(near.select(*_POSITION), _POSITION, "left_anti")
 
 
 def load_batch(
@@ -134,10 +119,10 @@ def load_batch(
 ) -> None:
     """Append valid messages not yet loaded to the event table; quarantine the rest.
 
-    A load may bring any part of the topic, in any order. The position of every
-    message taken is stored next to the table (``_positions``, hidden from its
-    readers), and messages at stored positions are skipped, so reruns add
-    nothing and no message is lost.
+    A load may bring any part of the topic, in any order. The offsets taken are
+    stored next to the table as intervals (``_offsets``, hidden from its readers),
+    a few for each topic partition once its gaps are filled. Messages inside them
+    are skipped, so reruns add nothing and no message is lost.
 
     A load log (``_loads``) records an intent before writing and a commit
     afterwards. If an earlier load wrote rows but failed before it committed,
@@ -148,7 +133,7 @@ def load_batch(
     The ingest time is evaluated once, so all rows of a load share it.
     """
     root = table_path.rstrip("/")
-    log_path, positions_path = f"{root}/_loads", f"{root}/_positions"
+    log_path, offsets_path = f"{root}/_loads", f"{root}/_offsets"
     clock = ingest_clock() if now is None else F.date_trunc("second", now)
     stamp = spark.range(1).select(clock.alias("t"), ev.day_key(clock, zone).alias("d")).first()
     created = F.lit(stamp["t"]).cast("timestamp")
@@ -158,8 +143,8 @@ def load_batch(
     if log is not None:
         done = log.where(F.col("status") == "committed").select("load_id")
         open_loads = log.where(F.col("status") == "intent").join(done, "load_id", "left_anti").collect()
-    positions = if_stored(lambda: spark.read.schema(POSITIONS).parquet(positions_path))
-    fresh = messages if positions is None else _not_loaded(messages, positions)
+    loaded = if_stored(lambda: read_stage(spark, offsets_path, intervals.INTERVALS))
+    fresh = messages if loaded is None else intervals.outside(messages, loaded)
 
     load_id = uuid.uuid4().hex
 
@@ -183,7 +168,8 @@ def load_batch(
         .write.mode("append").partitionBy("day").parquet(table_path)
     )
     rejected.write.mode("append").parquet(quarantine_path)
-    checked.select(*_POSITION).write.mode("append").parquet(positions_path)
+    taken = intervals.of_positions(checked)
+    write_stage(intervals.merged(taken if loaded is None else taken.unionByName(loaded)), offsets_path)
     record("committed", [load_id, *(r["load_id"] for r in open_loads)])
     checked.unpersist()
 
@@ -221,36 +207,33 @@ def start_stream_ingest(
     zone: str = PARTITION_ZONE,
     available_now: bool = False,
     processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the ingest queries: valid rows to the table, rejects to quarantine.
+) -> StreamingQuery:
+    """Start the ingest query: valid rows to the table, rejects to quarantine.
 
-    Each query has its own checkpoint below ``checkpoint_path``; restarting
-    with the same paths resumes after the last committed micro-batch.
+    Restarting with the same paths resumes after the last finished micro-batch. One
+    that was broken off is repeated with the same messages and the same ingest time,
+    and replaces its own folders in both outputs (``batch_id=<n>``, below each day in
+    the event table).
     """
-    rows, rejected = to_event_rows(messages, None, zone)
-
-    def _trigger(writer):
-        if available_now:
-            return writer.trigger(availableNow=True)
-        if processing_time:
-            return writer.trigger(processingTime=processing_time)
-        return writer
-
-    events_query = _trigger(
-        rows.select(*EVENT_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint_path}/events")
-    ).start()
-    quarantine_query = _trigger(
-        rejected.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_path}/quarantine")
-    ).start()
-    return [events_query, quarantine_query]
+    # the clock is part of the stream, which repeats it along with a batch
+    clocked = messages.withColumn("_clock", ingest_clock())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = with_checks(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows, rejected = to_event_rows(batch, F.col("_clock"), zone, checked=checked)
+        (
+            rows.select(*EVENT_COLUMNS, F.lit(batch_id).alias("batch_id")).sortWithinPartitions("day", "id")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(table_path)
+        )
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        checked.unpersist()
+
+    writer = clocked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:

@@ -93,6 +93,12 @@ CASES = [
     ('{"movie_id":1.5,"frame_time":1,"event":{}}', False),
     ('{"movie_id":"m","frame_time":"12.5","event":{}}', False),
     ('[{"movie_id":"m","frame_time":1,"event":{}}]', False),
+    ('{"movie_id":"m","frame_time":1,"event":null}', False),
+    ('{"movie_id":"m","frame_time":1,"event":{}} x', False),
+    ('{"movie_id":"m","frame_time":1,"event":{}}] x', False),
+    ('{"movie_id":"m","frame_time":1,"event":{}}, 1', False),
+    (' \n{"movie_id":12345678901234567890123456789012345678901234,"frame_time":1,"event":{}}\n', True),
+    ('null', False),
 ]
 
 
@@ -107,7 +113,7 @@ def test_validation_hand_cases(spark):
     msgs = _messages(spark, [v for v, _ in CASES] + [b"\xc3\x28", b""])
     got = {r.offset: r.valid for r in ingest.validate_messages(msgs).collect()}
     for i, (_, ok) in enumerate(CASES):
-        assert got[i] == ok, CASES[i]
+        assert got[i] == ok == brute_force(CASES[i][0].encode())[0], CASES[i]
     assert got[len(CASES)] is False and got[len(CASES) + 1] is False
 
 
@@ -147,7 +153,7 @@ def test_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
 
     def run():
         stream = ingest.read_topic_stream(spark, topic, options={"maxFilesPerTrigger": 2})
-        ingest.run_until_caught_up(ingest.start_stream_ingest(stream, table, quarantine, ck, available_now=True))
+        ingest.run_until_caught_up([ingest.start_stream_ingest(stream, table, quarantine, ck, available_now=True)])
 
     run()
     run()  # a restart with nothing new adds nothing
@@ -251,3 +257,49 @@ def test_repeated_members_and_fractions(spark):
     msgs = spark.createDataFrame([("t", 0, i, None, None, bytearray(v.encode())) for i, v in enumerate(values)], PLAYBACK_MESSAGES)
     rows = {r.offset: (r.movie_id, list(r.errors)) for r in ingest.with_checks(msgs).withColumnRenamed("_movie_id", "movie_id").collect()}
     assert rows == {0: ("b", []), 1: (None, ["movie_id is not a string or integer"]), 2: ("17", [])}
+
+
+def test_a_repeated_micro_batch_replaces_its_rows(spark, sf0001, tmp_path):
+    msgs = spark.read.schema(PLAYBACK_MESSAGES).parquet(f"{sf0001}/playback_messages.parquet")
+    topic, ck = str(tmp_path / "topic"), tmp_path / "ck"
+    msgs.repartition(4).write.parquet(topic)
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+
+    def run():
+        stream = ingest.read_topic_stream(spark, topic, options={"maxFilesPerTrigger": 1})
+        ingest.run_until_caught_up([ingest.start_stream_ingest(stream, table, quarantine, str(ck), available_now=True)])
+        return sorted(map(tuple, ingest.read_event_table(spark, table).collect())), spark.read.parquet(quarantine).count()
+
+    first = run()
+    assert len(first[0]) + first[1] == msgs.count()
+    # as if the query had stopped after writing its last batch, before noting that it was done
+    for name in ("3", ".3.crc"):
+        (ck / "commits" / name).unlink()
+    assert run() == first
+
+
+def test_loaded_offsets_are_few_intervals(spark, sf0001, tmp_path, monkeypatch):
+    from reelwise.operators import intervals
+    from reelwise.sources.tables import read_stage
+
+    monkeypatch.setattr(intervals, "BLOCK_OFFSETS", 7)
+    msgs = spark.read.schema(PLAYBACK_MESSAGES).parquet(f"{sf0001}/playback_messages.parquet")
+    table = str(tmp_path / "t")
+
+    def stored():
+        return {tuple(r) for r in read_stage(spark, f"{table}/_offsets", intervals.INTERVALS).collect()}
+
+    def expected(rows):
+        taken, found = {tuple(r) for r in rows.select("topic", "partition", "offset").collect()}, set()
+        for topic, partition, first in taken:
+            if (topic, partition, first - 1) not in taken:
+                last = first
+                while (topic, partition, last + 1) in taken:
+                    last += 1
+                found.add((topic, partition, first, last))
+        return found
+
+    ingest.load_batch(spark, msgs.where("offset % 5 <> 0"), table, str(tmp_path / "q"))
+    assert stored() == expected(msgs.where("offset % 5 <> 0"))
+    ingest.load_batch(spark, msgs, table, str(tmp_path / "q"))
+    assert stored() == expected(msgs)

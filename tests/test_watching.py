@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelwise.operators import engagement
@@ -122,3 +123,17 @@ def test_watch_time_matches_brute_force(spark, rows):
     two_level = engagement.canonical_watch_time(df).collect()
     direct = engagement.watch_time(engagement.canonical_events(df)).collect()
     assert sorted(map(tuple, two_level)) == sorted(map(tuple, direct))
+
+
+def test_a_failed_stage_write_leaves_the_old_snapshot(spark, tmp_path):
+    from reelwise.sources import tables
+
+    path = str(tmp_path / "stage")
+    with pytest.raises(AnalysisException):
+        tables.read_stage(spark, path, "id long")
+    tables.write_stage(spark.range(5), path)
+    with pytest.raises(Exception, match="stop here"):
+        tables.write_stage(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stop here"))).otherwise(F.col("id")).alias("id")), path)
+    assert tables.read_stage(spark, path, "id long").count() == 5
+    tables.write_stage(tables.read_stage(spark, path, "id long").where("id > 1"), path)
+    assert tables.read_stage(spark, path, "id long").count() == 3
