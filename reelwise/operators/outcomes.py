@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.settings import NIL_UUID
@@ -26,8 +26,14 @@ def uptake(history: DataFrame, events: DataFrame) -> DataFrame:
     following = Window.partitionBy("user_id").orderBy("published_at", "run_id")
     listed = stored.withColumn("until", F.lead("published_at").over(following)).where(F.size("movies_id") > 0).select(
         "run_id", "user_id", "published_at", "until", F.explode_outer(F.array_distinct("movies_id")).alias("movie_id"))
-    reports = events.select("user_id", "movie_id", F.timestamp_seconds("event_timestamp").alias("at"))
-    in_time = (F.col("r.at") >= F.col("l.published_at")) & (F.col("l.until").isNull() | (F.col("r.at") < F.col("l.until")))
+    # players may report any number of seconds, also more than a timestamp can hold
+    reports = events.select("user_id", "movie_id", F.col("event_timestamp").alias("at"))
+
+    def second(name: str) -> Column:
+        """The first whole second that isn't before a time."""
+        return F.ceil(F.unix_micros(name) / F.lit(1_000_000).cast("decimal(7,0)"))
+
+    in_time = (F.col("r.at") >= second("l.published_at")) & (F.col("l.until").isNull() | (F.col("r.at") < second("l.until")))
     same = (F.col("l.user_id") == F.col("r.user_id")) & (F.col("l.movie_id") == F.col("r.movie_id"))
     watched = listed.alias("l").join(reports.alias("r"), same & in_time, "left_semi").groupBy("run_id", "user_id").agg(
         F.count(F.lit(1)).alias("watched"))

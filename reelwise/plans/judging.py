@@ -55,12 +55,17 @@ def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: int = BACKTEST_CUTOFF) -> DataFrame:
-    """Lists from reports before ``cutoff``, compared with what was watched from then on."""
+    """Lists from reports before ``cutoff``, compared with what was watched from then on.
+
+    Without any report before it there are no lists, and nothing was foreseen.
+    """
     work = new_work_dir(spark, "backtest")
     events, catalog = one_spelling(read_table(spark, data_dir, "movie_frame"), read_table(spark, data_dir, "movie_metadata"))
     past = events.where(F.col("event_timestamp") < cutoff)
     later = events.where(F.col("event_timestamp") >= cutoff).select(*_PAIR).distinct().select(*[merged_id(c).alias(c) for c in _PAIR]).distinct()
     training, cached = training_rows(run_ratio_stages(spark, past, catalog, StagePaths(work))), []
+    if training.isEmpty():
+        return outcomes.backtest(spark.createDataFrame([], "user_id string, movies_id array<string>"), training, later)
     build_lists(spark, training, AlsParams(), cached=cached).write.parquet(f"{work}/lists")
     for kept in cached:
         kept.release()

@@ -24,6 +24,10 @@ EXPORT = T.StructType([
 ])
 
 
+_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "nullValue": "\\N"}
+
+
 def publish_run(lists: DataFrame, path: str, run_id: int) -> None:
     """Store ``user_id, movies_id`` rows as run ``run_id`` of the history."""
     (
@@ -51,16 +55,15 @@ def export_csv(history: DataFrame, path: str) -> None:
     """Write ``run_id, user_id, movies_id`` as CSV with a header and no index.
 
     Lists become compact JSON array text. Fields are quoted with double
-    quotes and inner quotes doubled, as spreadsheet tools expect.
+    quotes and inner quotes doubled, as spreadsheet tools expect. Spaces and line
+    breaks in ids stay as they are; a missing id is written as ``\\N``.
     """
     from reelwise.operators.lookup import list_to_text
 
     (
         history.select("run_id", "user_id", list_to_text(F.col("movies_id")).alias("movies_id"))
         .write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
+        .options(**_CSV)
         .csv(path)
     )
 
@@ -69,8 +72,6 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported list file back with its declared types."""
     return (
         spark.read.schema(EXPORT)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
+        .options(**_CSV, multiLine=True)
         .csv(path)
     )

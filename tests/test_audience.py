@@ -69,3 +69,17 @@ def test_hourly_chart_does_not_depend_on_batches(spark, sf0001, tmp_path):
         stream = spark.readStream.schema(PLAYBACK_MESSAGES).option("maxFilesPerTrigger", 1).parquet(topic)
         ingest.run_until_caught_up([chart.start(stream, path, checkpoint)])
     assert {tuple(r) for r in chart.current_charts(spark, path).collect()} == want
+
+
+def test_uptake_takes_any_number_of_seconds(spark):
+    # made-up reports, one in microseconds instead of seconds
+    history = spark.sql("""SELECT 'd1' AS doc_id, 1L AS run_id, 'u' AS user_id, array('a', 'b') AS movies_id, timestamp'2024-03-01 00:00:00.5' AS published_at
+                           UNION ALL SELECT 'd2', 2L, 'u', array('a', 'c'), timestamp'2024-03-02 00:00:00'""")
+    at = [("a", 1709251200), ("b", 1709251201), ("a", 1709337600), ("c", 1709251200000000)]
+    events = spark.createDataFrame([("u", m, t) for m, t in at], "user_id string, movie_id string, event_timestamp long")
+    assert {r.run_id: r.watched for r in outcomes.uptake(history, events).collect()} == {1: 1, 2: 2}
+
+
+def test_backtest_without_a_past(spark, sf0001):
+    rows = judging.recommendation_backtest(spark, sf0001, cutoff=0).collect()
+    assert len(rows) == 2 and all(r.hits == r.test_pairs == 0 for r in rows)

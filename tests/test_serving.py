@@ -125,3 +125,13 @@ def test_export_import_round_trip(spark, sf001, tmp_path):
     assert hist.select("run_id", "user_id", "movies_id").exceptAll(parsed).count() == 0
     header = open(next(p for p in (tmp_path / "csv").iterdir() if p.name.endswith(".csv"))).readline()
     assert header.strip() == "run_id,user_id,movies_id"
+
+
+def test_export_keeps_unusual_ids(spark, tmp_path):
+    # made-up ids
+    rows = [(1, " a b ", ["x"]), (1, "", []), (2, None, [" y\n", 'q"']), (3, 'line\nbreak, "quoted"\r\n', ["x"]), (4, "\\", ["x"])]
+    hist = spark.createDataFrame(rows, "run_id long, user_id string, movies_id array<string>")
+    history_io.export_csv(hist, str(tmp_path / "csv"))
+    back = history_io.read_exported_csv(spark, str(tmp_path / "csv"))
+    found = back.select("run_id", "user_id", lookup.parse_list_text(F.col("movies_id")).alias("movies_id")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
