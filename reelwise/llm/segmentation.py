@@ -34,6 +34,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 _SPACE = 32
 # The largest value that Gumbel noise takes when it is made of a 53-bit uniform number.
 _MOST_NOISE = 37.0
+# Bytes of text sampled at once; a worker needs about 110 bytes of memory for each.
+PASS_BYTES = 250_000
 
 
 @dataclass
@@ -253,18 +255,44 @@ def sample_texts(data: np.ndarray, starts: np.ndarray, keys: np.ndarray, pieces:
     return result
 
 
-def _spell(lists: pa.ListArray, model: SentencePieceProcessor) -> list[str | None]:
-    """The text that each list of ids spells, null for a null list."""
-    ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
-    return [model.decode(ids[i:j].tolist()) if valid else None
-            for i, j, valid in zip(ends, ends[1:], lists.is_valid().to_pylist())]
-
-
-def round_trip(lists: pa.ListArray, text: pa.Array, model: SentencePieceProcessor) -> tuple[pa.Array, pa.Array]:
+class Speller:
+    """Turns ids of pieces into text as the model does, most texts by joining the bytes of their pieces."""
+
+    def __init__(self, proto: bytes):
+        self.model = SentencePieceProcessor(model_proto=proto)
+        size = self.model.vocab_size()
+        plain = [not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i)) for i in range(size)]
+        spelled = [self.model.id_to_piece(i).replace("▁", " ").encode() if plain[i] else b"" for i in range(size)]
+        self.plain, self.data = np.array(plain), np.frombuffer(b"".join(spelled), np.uint8)
+        self.size = np.array([len(s) for s in spelled])
+        self.start = np.cumsum(self.size) - self.size
+
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The text that each list of ids spells, null for a null list."""
+        ends = lists.offsets.to_numpy()
+        ids = lists.values.to_numpy()[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        size = self.size[ids]
+        after = np.append(0, np.cumsum(size))
+        data = self.data[np.repeat(self.start[ids] - after[:-1], size) + np.arange(after[-1])]
+        # The space before the first word belongs to the model.
+        first = after[ends[:-1]]
+        full = first < after[ends[1:]]
+        first[full] += data[first[full]] == _SPACE
+        # Bytes may be no text, which the model replaces.
+        other = np.append(0, np.cumsum(~self.plain[ids]))
+        special = other[ends[1:]] > other[ends[:-1]]
+        body = data.tobytes()
+        return pa.array([None if not valid else self.model.decode(ids[i:j].tolist()) if odd else body[low:high].decode()
+                         for i, j, low, high, odd, valid in zip(ends.tolist(), ends[1:].tolist(), first.tolist(), after[ends[1:]].tolist(),
+                                                                special.tolist(), lists.is_valid().to_pylist())], pa.string())
+
+
+def round_trip(lists: pa.ListArray, text: pa.Array, speller: Speller) -> tuple[pa.Array, pa.Array]:
     """The XXH64 of what each list of ids spells, as a signed long, and whether that equals ``text``; null texts are empty."""
-    spelled = _spell(lists, model)
-    sums = np.array([xxhash.xxh64_intdigest(x.encode()) for x in spelled], np.uint64)
-    return pa.array(sums.view(np.int64)), pc.equal(pa.array(spelled, text.type), text.fill_null(""))
+    spelled = speller.spell(lists)
+    sums = np.array([xxhash.xxh64_intdigest(x) for x in spelled.to_pylist()], np.uint64)
+    return pa.array(sums.view(np.int64)), pc.equal(spelled.cast(text.type), text.fill_null(""))
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, check: bool = False) -> DataFrame:
@@ -282,18 +310,18 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=proto) if check else None
+        speller = Speller(proto) if check else None
 
         def rows(own: pa.RecordBatch, turn: int, counts: np.ndarray, found: np.ndarray, *scores: np.ndarray) -> pa.RecordBatch:
             ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array(found.astype(np.int32)))
             return pa.RecordBatch.from_arrays(
                 [own.column(0), pa.array(np.full(len(own), turn, np.int32)), lists, *map(pa.array, scores),
-                 *(round_trip(lists, own.column(1), model) if check else ())], names)
+                 *(round_trip(lists, own.column(1), speller) if check else ())], names)
 
         for batch in batches:
             keys = texts.mix(batch.column(2).to_numpy().view(np.uint64))
-            for first, last, data, starts in texts.passes(batch.column(1)):
+            for first, last, data, starts in texts.passes(batch.column(1), PASS_BYTES):
                 part = batch.select(["doc_id", "text"]).slice(first, last - first)
                 full = np.diff(starts) > 0
                 none = np.zeros((~full).sum())
@@ -318,10 +346,9 @@ def decode(samples: DataFrame, model_file: str) -> DataFrame:
     place = samples.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=proto)
+        speller = Speller(proto)
         for batch in batches:
-            text = pa.array(_spell(batch.column(place), model), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, speller.spell(batch.column(place))], schema.names)
 
     proto = SentencePieceProcessor(model_file=model_file).serialized_model_proto()
     return samples.mapInArrow(run, schema)

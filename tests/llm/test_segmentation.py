@@ -92,5 +92,16 @@ def test_every_document_is_decoded_and_compared(spark, sf0001):
 def test_texts_that_do_not_survive_are_noticed():
     model = SentencePieceProcessor(model_file=segmentation.default_model())
     ids = pa.array([model.encode("good words"), model.encode("good words"), []], pa.list_(pa.int32()))
-    sums, intact = segmentation.round_trip(ids, pa.array(["good words", "good  words", None]), model)
+    speller = segmentation.Speller(model.serialized_model_proto())
+    sums, intact = segmentation.round_trip(ids, pa.array(["good words", "good  words", None]), speller)
     assert intact.to_pylist() == [True, False, True] and sums[0] == sums[1] != sums[2]
+
+
+def test_ids_spell_what_the_model_decodes():
+    model = SentencePieceProcessor(model_file=segmentation.default_model())
+    drawn = np.random.default_rng(5)
+    lists = [drawn.integers(0, model.vocab_size(), n).tolist() for n in drawn.integers(0, 12, 500)]
+    lists += [drawn.integers(300, model.vocab_size(), n).tolist() for n in drawn.integers(0, 12, 500)]
+    lists += [None, [], model.encode("  two  spaces"), model.encode("梦𝄞 ▁ x")]
+    found = segmentation.Speller(model.serialized_model_proto()).spell(pa.array(lists, pa.list_(pa.int32())).slice(1))
+    assert found.to_pylist() == [None if ids is None else model.decode(ids) for ids in lists[1:]]
