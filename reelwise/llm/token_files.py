@@ -152,7 +152,8 @@ class WordEncoder:
             bare = word.rstrip(_MARKS)
             if len(bare) < len(word) and bare.decode()[-1:].lower()[-1:].isalpha():
                 marked[word] = bare, word[len(bare):]
-        new = (words - marked.keys()) | (set().union(*marked.values()) - _ids_of_words.keys())
+        # difference() looks up the new words; subtracting keys() would walk all remembered ones.
+        new = words.difference(marked) | set().union(*marked.values()).difference(_ids_of_words)
         plain, letters, other = [], [], []
         for word in new:
             (plain if word.isalpha() and word.islower() else letters if word.decode().isalpha() else other).append(word)
@@ -170,7 +171,7 @@ class WordEncoder:
         split = [(data if b"<|" in data else data.lower()).split() for data in encoded]
         if len(_ids_of_words) > CACHED_WORDS:
             _ids_of_words.clear()
-        self.learn(set().union(*split) - _ids_of_words.keys())
+        self.learn(set().union(*split).difference(_ids_of_words))
         end = np.array([END_ID], "<u4").tobytes()
         return [b"".join(map(_ids_of_words.__getitem__, words)) + end for words in split]
 
