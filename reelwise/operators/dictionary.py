@@ -12,6 +12,8 @@ and each row adds its position inside the partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,3 +131,18 @@ def page(df: DataFrame, order_cols: list[str], offset: int = 0, size: int = 10,
         .orderBy(*order_cols)
         .drop("_pid", "_pos")
     )
+
+
+def page_after(df: DataFrame, order_cols: list[str], last: Sequence, size: int = 10) -> DataFrame:
+    """The ``size`` rows that follow the row whose ``order_cols`` are ``last``.
+
+    Continues from a page without numbering the rows before it: each partition drops
+    them and keeps its first ``size`` others, however deep the page is. As in a sort,
+    nulls come first.
+    """
+    follows, equal = F.lit(False), F.lit(True)
+    for name, value in zip(order_cols, last, strict=True):
+        later = F.col(name).isNotNull() if value is None else F.coalesce(F.col(name) > F.lit(value), F.lit(False))
+        follows = follows | (equal & later)
+        equal = equal & F.col(name).eqNullSafe(F.lit(value))
+    return df.where(follows).orderBy(*order_cols).limit(size)

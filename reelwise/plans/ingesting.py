@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import events as ev
+from reelwise.operators import sessions
 from reelwise.settings import PARTITION_ZONE, new_work_dir
 from reelwise.sources.tables import read_table, spread
 from reelwise.streaming import chart, ingest
@@ -184,3 +185,9 @@ def hourly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_topic_stream(spark, data_dir, options={"pathGlobFilter": "playback_messages.parquet"})
     ingest.run_until_caught_up([chart.start(stream, f"{work}/chart", f"{work}/checkpoint")])
     return chart.current_charts(spark, f"{work}/chart")
+
+
+def peak_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies played at the same time at the peak of every hour, to size the player service."""
+    reports = chart.viewer_reports(spread(read_table(spark, data_dir, "playback_messages")))
+    return sessions.peak_by_hour(sessions.viewing_sessions(reports))

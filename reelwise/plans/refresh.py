@@ -59,6 +59,7 @@ def run_refresh(
     bad_rows: str = "quarantine",
     csv_path: str | None = None,
     blocks: int = BLOCKS,
+    newest_path: str | None = None,
 ) -> DataFrame:
     """One run; returns the stored documents ``run_id, user_id, movies_id``.
 
@@ -66,7 +67,8 @@ def run_refresh(
     fills missing ids and durations instead of rejecting the rows. ``bad_rows``
     is ``quarantine``, ``drop`` or ``fail``, which ends the run before anything is
     published. ``csv_path`` also saves the published lists as CSV. ``blocks`` sets how
-    many blocks ALS works on at a time.
+    many blocks ALS works on at a time. ``newest_path`` is the table of every user's
+    newest list, which lookups read; it is brought up to date with the run.
     """
     paths = StagePaths(work_dir)
     if ratings is not None:
@@ -79,7 +81,7 @@ def run_refresh(
         lists = demo_lists
     else:
         lists = build_lists(spark, training_rows(ratios), params, stored_params, cached=cached, blocks=blocks)
-    stored = serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"))
+    stored = serving.publish(spark, lists, history_path, run_id, paths.quarantine("lists"), newest_path)
     if csv_path:
         history.export_csv(stored, csv_path)
     # the run is written: training rows and codes are no longer needed

@@ -9,6 +9,7 @@ from reelwise.operators import lookup, validation
 from reelwise.plans import sql_expr
 from reelwise.settings import NIL_UUID, new_work_dir
 from reelwise.sources import history as history_io
+from reelwise.sources import newest_lists
 from reelwise.sources.tables import read_table, write_quarantine
 
 # SQL (DuckDB dialect) stating what each job returns; the tests compare against it.
@@ -60,6 +61,15 @@ def history_find(spark: SparkSession, data_dir: str, user_id: str = NIL_UUID, li
     return found.select("rank", "doc_id", "run_id", "user_id", "movies_id")
 
 
+def _wanted(requests: DataFrame, quarantine_path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Valid requests, and the users whose lists answer them, the anonymous one included."""
+    valid, rejected = lookup.validate_requests(requests)
+    if rejected is not None and quarantine_path:
+        write_quarantine(rejected, quarantine_path)
+    anonymous = valid.sparkSession.range(1).select(F.lit(NIL_UUID).alias("user_id"))
+    return valid, valid.select(F.col("requested_user_id").alias("user_id")).unionByName(anonymous).distinct()
+
+
 def run_lookup(requests: DataFrame, history: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Answer valid requests from the history; malformed ids go to quarantine.
 
@@ -67,15 +77,18 @@ def run_lookup(requests: DataFrame, history: DataFrame, quarantine_path: str | N
     aggregated: the history is first semi-joined to the requested ids, which
     adaptive execution broadcasts when the batch of requests is small.
     """
-    valid, rejected = lookup.validate_requests(requests)
-    if rejected is not None and quarantine_path:
-        write_quarantine(rejected, quarantine_path)
-    anonymous = valid.sparkSession.range(1).select(F.lit(NIL_UUID).alias("user_id"))
-    wanted = valid.select(F.col("requested_user_id").alias("user_id")).unionByName(anonymous).distinct()
+    valid, wanted = _wanted(requests, quarantine_path)
     relevant = history.join(wanted, "user_id", "left_semi")
     return lookup.answer(valid, lookup.latest_per_user(relevant))
 
 
+def lookup_newest(spark: SparkSession, requests: DataFrame, newest_path: str,
+                  quarantine_path: str | None = None) -> DataFrame:
+    """As :func:`run_lookup`, but from the table of newest lists, however long the history is."""
+    valid, wanted = _wanted(requests, quarantine_path)
+    return lookup.answer(valid, newest_lists.read_newest(spark, newest_path, wanted))
+
+
 def recs_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the batch of lookup requests, falling back to the anonymous list."""
     work = new_work_dir(spark, "recs-lookup")
@@ -103,12 +116,17 @@ def recs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, lists: DataFrame, history_path: str, run_id: int,
-            quarantine_path: str | None = None) -> DataFrame:
-    """Validate lists and store them as run ``run_id``; returns the stored run."""
+            quarantine_path: str | None = None, newest_path: str | None = None) -> DataFrame:
+    """Validate lists and store them as run ``run_id``; returns the stored run.
+
+    ``newest_path`` is the table of newest lists to bring up to date, if there is one.
+    """
     kept, rejected = validation.validate_recommendations(lists)
     if rejected is not None and quarantine_path:
         write_quarantine(rejected, quarantine_path)
     history_io.publish_run(kept, history_path, run_id)
+    if newest_path:
+        newest_lists.update_newest(spark, history_path, newest_path, run_id)
     return history_io.read_run(spark, history_path, run_id)
 
 
@@ -119,6 +137,22 @@ def recs_history_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                    f"{work}/quarantine/lists")
 
 
+def recs_publish_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the imported lists after all earlier runs, then answer the lookup requests with them.
+
+    Earlier lists still answer users that the new run lacks.
+    """
+    work = new_work_dir(spark, "recs-serve")
+    past = _history(spark, data_dir)
+    # A user's documents of one run become one, as the stored history has no document ids.
+    newest = F.max_by("movies_id", "doc_id").alias("movies_id")
+    past.groupBy("run_id", "user_id").agg(newest).write.partitionBy("run_id").parquet(f"{work}/history")
+    newest_lists.update_newest(spark, f"{work}/history", f"{work}/newest", 0)
+    run_id = (past.agg(F.max("run_id")).first()[0] or 0) + 1
+    publish(spark, demo_recs_import(spark, data_dir), f"{work}/history", run_id, f"{work}/quarantine/lists", f"{work}/newest")
+    return lookup_newest(spark, read_table(spark, data_dir, "lookup_requests"), f"{work}/newest", f"{work}/quarantine/requests")
+
+
 def recs_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history to CSV and return the file read back."""
     work = new_work_dir(spark, "recs-export")

@@ -100,10 +100,16 @@ def watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.watch_time(_events(spark, data_dir))
 
 
-def result_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 10) -> DataFrame:
-    """Rows offset+1 .. offset+size of watch time sorted by user_id, movie_id."""
-    from reelwise.operators.dictionary import page
+def result_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 10,
+                after: tuple[str, str] | None = None) -> DataFrame:
+    """Rows offset+1 .. offset+size of watch time sorted by user_id, movie_id.
 
+    With ``after``, the (user_id, movie_id) that ended the page before, the next rows.
+    """
+    from reelwise.operators.dictionary import page, page_after
+
+    if after is not None:
+        return page_after(watch_time(spark, data_dir), ["user_id", "movie_id"], after, size)
     return page(watch_time(spark, data_dir), ["user_id", "movie_id"], offset, size)
 
 

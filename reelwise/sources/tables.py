@@ -142,6 +142,11 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOT}{max(whole, default=0)}")
 
 
+def has_stage(spark: SparkSession, path: str) -> bool:
+    """Whether a stage has a complete snapshot."""
+    return any(_snapshots(spark, path).values())
+
+
 def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` returns, or None if its path does not exist; other errors are raised."""
     try:
@@ -152,8 +157,8 @@ def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def write_stage(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the stage's new snapshot.
+def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as the stage's new snapshot, in one folder for each value of ``partition_by``.
 
     Every write gets a folder of its own, which readers turn to once it is
     complete. A failed run leaves the previous snapshot as it was, and a job that
@@ -161,7 +166,7 @@ def write_stage(df: DataFrame, path: str) -> None:
     folder removes them.
     """
     number = max(_snapshots(df.sparkSession, path), default=0) + 1
-    df.write.parquet(f"{path}/{_SNAPSHOT}{number}")
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{_SNAPSHOT}{number}")
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:

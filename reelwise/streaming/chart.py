@@ -27,16 +27,22 @@ _COUNTS = "hour long, movie_id string, viewers long, batch_id long"
 _CHARTS = "hour long, rank int, movie_id string, viewers long, batch_id long"
 
 
-def hourly_viewers(messages: DataFrame) -> DataFrame:
-    """``hour, movie_id, user_id`` of every valid message; a missing event time is the broker's."""
-    at = F.coalesce("_event_timestamp", ev.epoch_seconds(F.col("timestamp")))
+def viewer_reports(messages: DataFrame) -> DataFrame:
+    """``user_id, movie_id, event_timestamp, frame_time`` of every valid message; a missing event time is the broker's."""
     return with_checks(messages).where(F.size("errors") == 0).select(
-        (at - F.pmod(at, F.lit(HOUR))).alias("hour"),
-        merged_id("_movie_id").alias("movie_id"),
         merged_id(F.coalesce(F.col("key").cast("string"), F.lit(""))).alias("user_id"),
+        merged_id("_movie_id").alias("movie_id"),
+        F.coalesce("_event_timestamp", ev.epoch_seconds(F.col("timestamp"))).alias("event_timestamp"),
+        F.col("_frame_time").alias("frame_time"),
     )
 
 
+def hourly_viewers(messages: DataFrame) -> DataFrame:
+    """``hour, movie_id, user_id`` of every valid message."""
+    at = F.col("event_timestamp")
+    return viewer_reports(messages).select((at - F.pmod(at, F.lit(HOUR))).alias("hour"), "movie_id", "user_id")
+
+
 def start(messages: DataFrame, path: str, checkpoint_path: str, n: int = TOP_N) -> StreamingQuery:
     """Bring the charts below ``path`` up to date with all messages that have arrived."""
 

@@ -11,6 +11,7 @@ from reelwise.operators import lookup, validation
 from reelwise.plans import serving
 from reelwise.settings import NIL_UUID
 from reelwise.sources import history as history_io
+from reelwise.sources import newest_lists
 from tests.oracle import assert_same_rows, duckdb_over
 
 
@@ -135,3 +136,51 @@ def test_export_keeps_unusual_ids(spark, tmp_path):
     back = history_io.read_exported_csv(spark, str(tmp_path / "csv"))
     found = back.select("run_id", "user_id", lookup.parse_list_text(F.col("movies_id")).alias("movies_id")).collect()
     assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
+def test_newest_lists_follow_the_history(spark, tmp_path):
+    path, newest = str(tmp_path / "history"), str(tmp_path / "newest")
+
+    def lists(*rows):
+        return spark.createDataFrame(rows, "user_id string, movies_id array<string>")
+
+    def stored():
+        return {r.user_id: (r.run_id, r.movies_id) for r in newest_lists.read_newest(spark, newest).collect()}
+
+    serving.publish(spark, lists((A, [X]), (B, [X])), path, 1)
+    serving.publish(spark, lists((B, [Y]), (C, [Y])), path, 2, newest_path=newest)
+    assert stored() == {A: (1, [X]), B: (2, [Y]), C: (2, [Y])}
+    # run 3 is stored by a job that ends before it updates the table; run 4 makes up for it
+    serving.publish(spark, lists((A, [Z])), path, 3)
+    serving.publish(spark, lists((B, []), (D, [P])), path, 4, newest_path=newest)
+    assert stored() == {A: (3, [Z]), B: (4, []), C: (2, [Y]), D: (4, [P])}
+    # published again without two of its users, who get their older list or none
+    serving.publish(spark, lists((C, [Q])), path, 4, newest_path=newest)
+    assert stored() == {A: (3, [Z]), B: (2, [Y]), C: (4, [Q])}
+    # an old run comes late
+    serving.publish(spark, lists((A, [P]), (D, [P])), path, 0, newest_path=newest)
+    assert stored() == {A: (3, [Z]), B: (2, [Y]), C: (4, [Q]), D: (0, [P])}
+
+
+def test_lookup_reads_only_the_folders_of_its_users(spark, tmp_path):
+    path, newest = str(tmp_path / "history"), str(tmp_path / "newest")
+    users = [f"{i:08x}-0000-4000-8000-000000000000" for i in range(2000)]
+    serving.publish(spark, spark.createDataFrame([(u, [X]) for u in users], "user_id string, movies_id array<string>"), path, 1,
+                    newest_path=newest)
+    wanted = spark.createDataFrame([(users[7],), (D,)], "user_id string")
+    found = newest_lists.read_newest(spark, newest, wanted)
+    assert [(r.user_id, r.movies_id) for r in found.collect()] == [(users[7], [X])]
+    assert len({r[0] for r in found.select(F.input_file_name()).collect()}) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan.replace("isnotnull(bucket), ", "") and "history" not in plan
+
+
+def test_published_lists_are_served(spark, sf001):
+    got = {r.request_id: (r.user_id, r.movies_id) for r in serving.recs_publish_and_serve(spark, sf001).collect()}
+    new = {r.user_id: r.movies_id for r in serving.recs_validate(spark, sf001).collect()}
+    old = {r.request_id: r for r in serving.recs_lookup(spark, sf001).collect()}
+    assert got.keys() == old.keys() and any(r.requested_user_id in new for r in old.values())
+    for request, before in old.items():
+        own = new.get(before.requested_user_id, before.movies_id if before.user_id == before.requested_user_id else [])
+        nil = new.get(NIL_UUID) or next((r.movies_id for r in old.values() if r.user_id == NIL_UUID), None)
+        assert got[request] == ((before.requested_user_id, own) if own else (NIL_UUID, nil))

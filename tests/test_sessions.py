@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from reelwise.functions.ids import canonical_id, one_spelling
 from reelwise.operators import sessions
-from reelwise.plans import watching
+from reelwise.plans import ingesting, watching
 from reelwise.sources.tables import read_table
 
 
@@ -42,3 +44,26 @@ def test_filled_durations_give_way_to_real_ones(spark, sf001):
         plain = {r.id: r.duration for r in watching.metadata_stage(spark, folder).collect()}
         filled = {r.id: r.duration for r in watching.metadata_defaults(spark, folder).where(F.col("id").isin(list(plain))).collect()}
         assert filled == plain
+
+
+def test_peaks_match_counting_every_second(spark):
+    rng = random.Random(5)
+    rows = [(s, s + rng.choice([0, 1, 40, 3599, 3600, 9000])) for s in (rng.randrange(-4000, 20000) for _ in range(150))]
+    rows += [(7200, 7200), (7199, 7200), (7199, 7199), (90000, 90000)]
+    seconds = Counter(second for first, last in rows for second in range(first, last + 1))
+    want = {}
+    for second, n in sorted(seconds.items()):
+        hour = second // 3600 * 3600
+        if n > want.get(hour, (0,))[0]:
+            want[hour] = (n, second)
+    sittings = spark.createDataFrame(rows, "started_at long, ended_at long")
+    assert {r.hour: (r.peak, r.peak_at) for r in sessions.peak_by_hour(sittings).collect()} == want
+    assert sessions.peak_by_hour(sittings.limit(0)).count() == 0
+
+
+def test_peaks_of_the_topic(spark, sf001):
+    peaks = ingesting.peak_streams(spark, sf001)
+    hours = {r.hour for r in ingesting.hourly_top_movies(spark, sf001).collect()}
+    found = peaks.collect()
+    assert hours <= {r.hour for r in found} and all(r.hour <= r.peak_at < r.hour + 3600 and r.peak > 0 for r in found)
+    assert dict(peaks.dtypes) == {"hour": "bigint", "peak": "bigint", "peak_at": "bigint"}

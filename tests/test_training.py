@@ -245,3 +245,15 @@ def test_lists_obey_the_tie_rule_with_any_number_of_blocks(spark, sf001):
         assert all(got[u] == [m for m in sorted(items) if m not in seen[u]][:10] for u in flat if u in got)
         assert all(len(set(m)) == min(10, len(items) - len(seen[u])) and not seen[u] & set(m) for u, m in got.items())
     enc.release()
+
+
+def test_pages_continue_from_the_last_row(spark):
+    rows = [(a, b) for a in (None, "", "a", "b") for b in (None, -1, 0, 7)]
+    df = spark.createDataFrame(rows, "a string, b int").repartition(3)
+    want = [tuple(r) for r in df.orderBy("a", "b").collect()]
+    seen = [tuple(r) for r in dictionary.page(df, ["a", "b"], 0, 3).collect()]
+    while more := dictionary.page_after(df, ["a", "b"], seen[-1], 3).collect():
+        seen += map(tuple, more)
+    assert seen == want
+    plan = dictionary.page_after(df, ["a", "b"], seen[5], 3)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
