@@ -1,17 +1,22 @@
 """Personal data and credentials in texts.
 
-Addresses, card numbers and phone numbers follow fixed patterns. Credentials
-don't: whether a long token is one is learned without labels. Three labelers
-look at each token: its pattern, the names that stand before it, and the mix of
-its characters. Expectation-maximisation over their votes in the whole corpus
-estimates how reliable each one is, and a classifier trained on the resulting
-probabilities decides about every token.
+Addresses, card numbers and phone numbers follow fixed patterns. Credentials and
+names of people don't: which long tokens, assigned values and capitalised words are
+such is learned without labels. Labelers vote on each candidate: regular expressions
+and the mix of characters judge its form, a gazetteer looks it up in word lists, and a
+context labeler reads the word before it. Expectation-maximisation over the votes in the
+whole corpus estimates how reliable each labeler is, and a classifier trained on the
+resulting probabilities decides about every candidate. Credentials and names have
+their own reliabilities and weights.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,10 @@ from pyspark.sql import functions as F
 from reelwise.llm import texts
 from reelwise.settings import new_work_dir
 
-KINDS = ("email", "ip", "card", "phone", "secret")
-# The classifier is fitted on this many tokens at most, chosen by a hash of the token's place.
-TRAINING_TOKENS = 20_000
+KINDS = ("email", "ip", "card", "phone", "secret", "name")
+SECRET, NAME = 4, 5
+# Each classifier is fitted on this many different candidates at most, weighted by how often they occur.
+TRAINING_CANDIDATES = 20_000
 FEATURES = 9
 
 _LOCAL = "".join(map(chr, range(48, 58))) + "".join(map(chr, [*range(65, 91), *range(97, 123)])) + "._%+-"
@@ -35,12 +41,33 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}+")
 
-# Labeler 1: well-known forms of keys and digests.
+# What is assigned to a name; the capital comes before its lookbehind as that is quicker to search.
+_VALUE = re.compile(r"[:=](?=\s{0,3}[\"']?([^\s\"',;<>&]{4,64}))")
+_PERSON = re.compile(r"[A-ZÀ-ÖØ-Þ](?<![^\W_].)[a-zß-öø-ÿ]++(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++){1,2}(?![^\W_])")
+
+# Forms: well-known keys and digests; names of licenses, firms and places.
 _KEY = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk[-_]\w{16,}|(?:[0-9a-f]{2}){8,}")
-# Labeler 2: names that announce a credential, and names that announce something public.
+_NO_PERSON = re.compile(r".* (?:License|Inc|Ltd|University|Street|Avenue|Road|City|County|River|Park|Day)")
+
+# Gazetteer: much-used passwords, values that stand for one, and given names.
+_PASSWORDS = frozenset("123456 12345678 123456789 password password1 qwerty qwerty123 letmein hunter2 iloveyou admin123 welcome1 "
+                       "monkey dragon sunshine princess football baseball abc123 trustno1 changeme passw0rd".split())
+_PLACEHOLDERS = frozenset("null none true false string required optional empty invalid missing expired example your undefined "
+                          "reset must should change function".split())
+_GIVEN_NAMES = frozenset(
+    "Aisha Alexander Alice Amanda Andrea Andrew Anna Anthony Barbara Benjamin Brian Carlos Carol Catherine Charles Charlotte "
+    "Christopher Claire Daniel David Deborah Dennis Diana Donald Dorothy Edward Elena Elizabeth Emily Emma Eric Fatima Francis "
+    "Frank François Gary George Giovanni Hannah Hans Heather Helen Henry Isabella Ivan Jack Jacob James Jane Jason Jean Jennifer "
+    "Jessica Johann John Jonathan Joseph José Joshua Juan Julia Karen Katherine Kenneth Kevin Klaus Larry Laura Linda Lisa Lucas "
+    "Luis Margaret Maria Marie Martin Mary Matthew Melissa Michael Michelle Mohammed Nancy Natalie Nicholas Olga Oliver Olivia "
+    "Pablo Pamela Patricia Patrick Paul Peter Philip Pierre Rachel Rebecca Richard Robert Ronald Ruth Samuel Sandra Sarah Sofia "
+    "Sophie Stephanie Stephen Steven Susan Teresa Thomas Timothy Victoria Vladimir Walter William Wolfgang Yusuf".split())
+
+# Context: words that announce a credential, something public, or a person.
 _SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth")
 _PUBLIC_NAMES = ("commit", "version", "isbn", "doi", "sha256", "sha1", "md5", "uuid", "build", "id")
-_NAME = re.compile(r"([A-Za-z0-9_]+)[\s:=\"']{1,5}$")
+_PERSON_WORDS = frozenset("mr mrs ms dr prof name contact author dear regards sincerely signed patient customer employee".split())
+_BEFORE = re.compile(r"([A-Za-z0-9_]+)[\s:=.,\"']{1,5}$")
 
 
 def _luhn(digits: str) -> bool:
@@ -72,29 +99,56 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def tokens(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, list[int], list[float]]]:
-    """(start, end, votes, features) of long tokens with a digit and a letter outside the fixed spans.
+def _word_before(text: str, start: int) -> str:
+    before = _BEFORE.search(text, max(0, start - 24), start)
+    return before[1].lower() if before else ""
+
+
+def _credential(text: str, start: int, end: int) -> tuple[list[int], list[float]]:
+    token, name = text[start:end], _word_before(text, start)
+    size, digits = len(token), sum(c.isdigit() for c in token)
+    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) / size
+    known, mixed, used = bool(_KEY.fullmatch(token)), changes >= 0.15 and size >= 16, token.lower() in _PASSWORDS
+    secret, public = name.endswith(_SECRET_NAMES), name in _PUBLIC_NAMES
+    # Short values have no form of their own, and the mix of characters adds nothing to a known form.
+    votes = [int(known) if size >= 12 else -1, int(mixed) if size >= 12 and not known else -1, 1 if used else -1, 1 if secret else 0 if public else -1]
+    return votes, [min(size, 64) / 64, digits / size, changes, sum(c.isupper() for c in token) / size, len(set(token)) / size,
+                   float(known), float(used), float(secret), float(public)]
+
+
+def _person(text: str, start: int, end: int) -> tuple[list[int], list[float]]:
+    words, name = text[start:end].split(" "), _word_before(text, start)
+    given, announced = words[0] in _GIVEN_NAMES, name in _PERSON_WORDS
+    other, repeated = bool(_NO_PERSON.fullmatch(text, start, end)), len(set(words)) < len(words)
+    votes = [0 if other or repeated else -1, int(given), int(announced)]
+    return votes, [float(given), float(announced), float(other), float(repeated), float(len(words) == 3), *[0.0] * (FEATURES - 5)]
 
-    A vote is 1 for a credential, 0 against, -1 for no opinion.
+
+def candidates(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[int], list[float]]]:
+    """(kind, start, end, votes, features) of what may be a credential or a name, outside the fixed spans.
+
+    Credentials are long tokens with a letter and a digit, and values of any form after
+    a word such as ``password`` unless they only stand for one (``required``); people are two or three capitalised words. A vote is 1
+    in favour, 0 against, -1 for no opinion.
     """
-    found = []
+    places = {m.span(1) for m in _VALUE.finditer(text)
+              if _word_before(text, m.start(1)).endswith(_SECRET_NAMES) and m[1].lower().rstrip(".") not in _PLACEHOLDERS}
+    # A token that is part of an assigned value is no candidate of its own.
+    inside = sorted(places)
+    at = 0
     for m in _TOKEN.finditer(text):
-        token, (start, end) = m[0], m.span()
-        digits = sum(c.isdigit() for c in token)
-        if not digits or token.isdigit() or any(s < end and start < e for _, s, e in fixed):
-            continue
-        before = _NAME.search(text, max(0, start - 24), start)
-        name = before[1].lower() if before else ""
-        changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) / len(token)
-        known = bool(_KEY.fullmatch(token))
-        votes = [int(known),
-                 1 if name.endswith(_SECRET_NAMES) else 0 if name in _PUBLIC_NAMES else -1,
-                 1 if changes >= 0.15 and len(token) >= 16 else 0]
-        features = [min(len(token), 64) / 64, digits / len(token), changes, sum(c.isupper() for c in token) / len(token),
-                    len(set(token)) / len(token), float("-" in token or "/" in token or "_" in token),
-                    float(known), float(name.endswith(_SECRET_NAMES)), float(name in _PUBLIC_NAMES)]
-        found.append((start, end, votes, features))
-    return found
+        while at < len(inside) and inside[at][1] <= m.start():
+            at += 1
+        if (at == len(inside) or inside[at][0] >= m.end()) and not m[0].isdigit() and any(map(str.isdigit, m[0])):
+            places.add(m.span())
+    found = [(SECRET, *place) for place in sorted(places)] + [(NAME, *m.span()) for m in _PERSON.finditer(text)]
+    taken = sorted((start, end) for _, start, end in fixed)
+    starts = [start for start, _ in taken]
+    # Fixed spans of different kinds may overlap: the furthest end so far decides.
+    ends = list(accumulate((end for _, end in taken), max))
+    free = [(kind, start, end) for kind, start, end in found
+            if not (before := bisect_left(starts, end)) or ends[before - 1] <= start]
+    return [(kind, start, end, *(_credential if kind == SECRET else _person)(text, start, end)) for kind, start, end in free]
 
 
 def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -104,7 +158,7 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
     the first guess is the share of votes in favour.
     """
     given = patterns >= 0
-    belief = np.clip((np.where(given, patterns, 0).sum(axis=1) + 0.5) / (given.sum(axis=1) + 1), 0.05, 0.95)
+    belief = np.clip(np.where(given, patterns, 0).sum(axis=1) / np.maximum(given.sum(axis=1), 1), 0.05, 0.95)
     for _ in range(rounds):
         logs = []
         for truth in (belief * counts, (1 - belief) * counts):
@@ -117,31 +171,39 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
 
 
 def train(docs: DataFrame) -> np.ndarray:
-    """Weights of the token classifier, the intercept last.
+    """Weights of the classifiers of credentials and of names, one row each, the intercept last.
 
-    Votes are counted over all texts. Without tokens, nothing is a credential.
+    Votes are counted over all texts. Without candidates of a kind, nothing is of that kind.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [t for x in batch.column(0) if (text := x.as_py()) for t in tokens(text, fixed_spans(text))]
-            yield pa.RecordBatch.from_arrays([pa.array([t[2] for t in found], pa.list_(pa.int32())),
-                                              pa.array([t[3] for t in found], pa.list_(pa.float64()))], ["votes", "features"])
+            seen = Counter((kind, tuple(votes), tuple(features)) for x in batch.column(0) if (text := x.as_py())
+                           for kind, _, _, votes, features in candidates(text, fixed_spans(text)))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([key[0] for key in seen], pa.int32()), pa.array([key[1] for key in seen], pa.list_(pa.int32())),
+                pa.array([key[2] for key in seen], pa.list_(pa.float64())), pa.array(seen.values(), pa.int64())],
+                ["kind", "votes", "features", "n"])
 
     spark = docs.sparkSession
-    path = f"{new_work_dir(spark, 'private-data')}/tokens"
-    docs.select("text").mapInArrow(run, "votes array<int>, features array<double>").write.parquet(path)
+    path = f"{new_work_dir(spark, 'private-data')}/candidates"
+    (docs.select("text").mapInArrow(run, "kind int, votes array<int>, features array<double>, n long")
+     .groupBy("kind", "votes", "features").agg(F.sum("n").alias("n")).write.parquet(path))
     seen = spark.read.parquet(path)
-    patterns = seen.groupBy("votes").count().collect()
+    return np.array([_fit(seen.filter(F.col("kind") == kind)) for kind in (SECRET, NAME)])
+
+
+def _fit(seen: DataFrame) -> np.ndarray:
+    patterns = seen.groupBy("votes").agg(F.sum("n").alias("n")).collect()
     if not patterns:
         return np.array([0.0] * FEATURES + [-20.0])
-    belief = reliabilities(np.array([r.votes for r in patterns]), np.array([r["count"] for r in patterns]))
+    belief = reliabilities(np.array([r.votes for r in patterns]), np.array([r.n for r in patterns]))
     believed = F.create_map(*[F.lit(x) for r, p in zip(patterns, belief) for x in (",".join(map(str, r.votes)), float(p))])
-    chosen = seen.orderBy(F.xxhash64("features", "votes")).limit(TRAINING_TOKENS).select(
-        array_to_vector("features").alias("features"), believed[F.concat_ws(",", F.col("votes").cast("array<string>"))].alias("p"))
-    # Each token counts as a credential with its probability and as none with the rest.
+    chosen = seen.orderBy(F.xxhash64("features", "votes")).limit(TRAINING_CANDIDATES).select(
+        array_to_vector("features").alias("features"), "n", believed[F.concat_ws(",", F.col("votes").cast("array<string>"))].alias("p"))
+    # Each candidate counts in favour with its probability and against with the rest.
     rows = chosen.select("features", F.explode(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")).select("features", "x.*")
+        F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("p")).alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("p"))).alias("weight")))).alias("x")).select("features", "x.*")
     fitted = LogisticRegression(weightCol="weight", regParam=1e-3).fit(rows.filter("weight > 1e-6"))
     return np.append(fitted.coefficients.toArray(), np.clip(fitted.intercept, -100, 100))
 
@@ -149,8 +211,8 @@ def train(docs: DataFrame) -> np.ndarray:
 def spans(text: str | None, weights: np.ndarray) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all personal data and credentials in a text, by kind and start."""
     found = fixed_spans(text or "")
-    return found + [(4, start, end) for start, end, _, features in tokens(text or "", found)
-                    if np.dot(weights[:-1], features) + weights[-1] >= 0]
+    return found + [(kind, start, end) for kind, start, end, _, features in candidates(text or "", found)
+                    if np.dot(weights[kind - SECRET, :-1], features) + weights[kind - SECRET, -1] >= 0]
 
 
 def mask(text: str | None, found: list[tuple[int, int, int]]) -> str | None:

@@ -62,13 +62,13 @@ def write_archives(records: DataFrame, path: str, opening: Callable[[int], bytes
 
 
 def _read_archives(spark: SparkSession, path: str, parse: Callable[[str, bytes], Iterator[tuple]], schema: str) -> DataFrame:
-    """Rows that ``parse`` makes of the name and content of every archive below ``path``."""
+    """Rows that ``parse`` makes of the path and content of every archive below ``path``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 data = content.as_py()
                 rows, size = [], 0
-                for row in parse(name.as_py().rpartition("/")[2], gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                for row in parse(name.as_py(), gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append(row)
                     size += sum(len(x) for x in row if isinstance(x, bytes))
                     if size >= SEGMENT_BYTES:
@@ -81,6 +81,10 @@ def _read_archives(spark: SparkSession, path: str, parse: Callable[[str, bytes],
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, schema)
 
 
+# Addresses of captures may look like a version block's own, so its content decides.
+_VERSION = re.compile(rb"\d+ \d+ [^\n]*\nURL ", re.IGNORECASE)
+
+
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, header fields by lower-case name, block) of every record but version blocks.
 
@@ -99,7 +103,7 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         if end < 0 or not length.isdigit() or end + 1 + int(length) > len(data):
             raise ValueError(f"broken ARC record at byte {at}: {line[:200]!r}")
         block = data[end + 1:end + 1 + int(length)]
-        if line.startswith("filedesc://"):
+        if line.startswith("filedesc://") and _VERSION.match(block):
             names = block.decode("utf-8", "replace").splitlines()[1].lower().split(" ")
         elif not names:
             raise ValueError("an ARC file must begin with a version block")

@@ -41,6 +41,17 @@ def test_convert_and_read_back(spark, tmp_path):
     assert found["http://e/"].payload == b"" and found["dns:d"].payload == b"192.0.2.7"
 
 
+def test_archives_of_equal_names_and_odd_addresses(spark, tmp_path):
+    page = b"HTTP/1.0 200 OK\r\n\r\n" + b"same text " * 200
+    for folder in "abc":
+        (tmp_path / "arc" / folder).mkdir(parents=True)
+        (tmp_path / "arc" / folder / "one.arc").write_bytes(arc(1, V1, [(f"filedesc://{folder}", "20010203040506", page)]))
+    web_archives.convert(spark, str(tmp_path / "arc/*"), str(tmp_path / "warc"))
+    found = web_archives.read_warc(spark, str(tmp_path / "warc")).collect()
+    assert {r.uri for r in found} == {"filedesc://a", "filedesc://b", "filedesc://c"} and len({r.record_id for r in found}) == 3
+    assert sorted(r.record_type for r in found) == ["response", "revisit", "revisit"]
+
+
 @pytest.mark.parametrize("data", [b"http://a/ 1 2 3 4\nabcd", arc(1, V1, [("http://a/", "2001", b"abcdef")])[:-4]])
 def test_broken_files_are_errors(data):
     with pytest.raises(ValueError):
