@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions import events as ev
 from reelwise.operators import sessions
 from reelwise.settings import PARTITION_ZONE, new_work_dir
-from reelwise.sources.tables import read_table, spread
+from reelwise.sources.tables import read_table, spread, stream_path
 from reelwise.streaming import chart, ingest
 from reelwise.streaming import watch_time as streaming_watch_time
 
@@ -153,10 +153,7 @@ def playback_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def playback_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the event table until caught up; returns the table."""
     work = new_work_dir(spark, "stream-ingest")
-    # the tables folder holds one file per table; the glob picks the topic's
-    stream = ingest.read_topic_stream(
-        spark, data_dir, options={"pathGlobFilter": "playback_messages.parquet"}
-    )
+    stream = ingest.read_topic_stream(spark, stream_path(data_dir, "playback_messages"))
     query = ingest.start_stream_ingest(
         stream, f"{work}/movie_frame", f"{work}/quarantine", f"{work}/checkpoints",
         available_now=True,

@@ -111,6 +111,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """What a file stream reads to get one of the project's tables.
+
+    A table is one file or a folder of part files. As a pattern, the name matches
+    both; a stream can't take the plain path of a single file.
+    """
+    return table_path(data_dir, name).removesuffix(".parquet") + "[.]parquet"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small-partitioned input over the cluster before per-row work.
 

@@ -303,3 +303,19 @@ def test_loaded_offsets_are_few_intervals(spark, sf0001, tmp_path, monkeypatch):
     assert stored() == expected(msgs.where("offset % 5 <> 0"))
     ingest.load_batch(spark, msgs, table, str(tmp_path / "q"))
     assert stored() == expected(msgs)
+
+
+def _message_table(spark, tmp_path):
+    """A tables folder whose topic is stored in three part files; the messages are made up for this test."""
+    value = F.concat(F.lit('{"movie_id": "'), (F.col("id") % 5).cast("string"), F.lit('", "frame_time": 7, "event": {"timestamp": 1709290000}}'))
+    rows = spark.range(0, 60, 1, 3).select(
+        F.lit("movie_frame").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(1709290000)).alias("timestamp"),
+        F.encode(F.col("id").cast("string"), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
+    rows.write.parquet(f"{tmp_path}/playback_messages.parquet")
+    return str(tmp_path)
+
+
+def test_stream_reads_a_topic_of_several_files(spark, tmp_path):
+    got = ingesting.playback_stream_ingest(spark, _message_table(spark, tmp_path))
+    assert sorted(int(r.user_id) for r in got.collect()) == list(range(60))
