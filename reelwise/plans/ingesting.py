@@ -165,9 +165,7 @@ def playback_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch time kept current by a streaming aggregation over the event table."""
     work = new_work_dir(spark, "stream-watch-time")
-    events = streaming_watch_time.read_event_stream(
-        spark, data_dir, options={"pathGlobFilter": "movie_frame.parquet"}
-    )
+    events = streaming_watch_time.read_event_stream(spark, stream_path(data_dir, "movie_frame"))
     query = streaming_watch_time.start(events, f"{work}/watch_time", f"{work}/checkpoint",
                                        available_now=True)
     query.awaitTermination()

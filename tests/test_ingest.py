@@ -319,3 +319,12 @@ def _message_table(spark, tmp_path):
 def test_stream_reads_a_topic_of_several_files(spark, tmp_path):
     got = ingesting.playback_stream_ingest(spark, _message_table(spark, tmp_path))
     assert sorted(int(r.user_id) for r in got.collect()) == list(range(60))
+
+
+def test_watch_time_stream_reads_a_table_of_several_files(spark, tmp_path):
+    spark.range(0, 60, 1, 3).select(
+        F.col("id").cast("string").alias("id"), (F.col("id") % 20).cast("string").alias("user_id"), F.lit("m").alias("movie_id"),
+        F.col("id").alias("frame_time"), F.lit("stopped").alias("event_type"), F.lit(1709290000).cast("long").alias("event_timestamp"),
+        F.timestamp_seconds(F.lit(1709290000)).alias("created_at")).write.parquet(f"{tmp_path}/movie_frame.parquet")
+    got = {int(r.user_id): r.metric for r in ingesting.stream_watch_time(spark, str(tmp_path)).collect()}
+    assert got == {user: 3 * user + 60.0 for user in range(20)}
