@@ -36,8 +36,7 @@ UPDATES = T.StructType([
 def read_event_stream(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """The event table (a folder of Parquet files) as a stream.
 
-    ``options`` go to the file source, e.g. ``maxFilesPerTrigger`` or
-    ``pathGlobFilter``.
+    ``options`` go to the file source, e.g. ``maxFilesPerTrigger``.
     """
     return spark.readStream.schema(MOVIE_FRAME).options(**(options or {})).parquet(path)
 

@@ -328,3 +328,8 @@ def test_watch_time_stream_reads_a_table_of_several_files(spark, tmp_path):
         F.timestamp_seconds(F.lit(1709290000)).alias("created_at")).write.parquet(f"{tmp_path}/movie_frame.parquet")
     got = {int(r.user_id): r.metric for r in ingesting.stream_watch_time(spark, str(tmp_path)).collect()}
     assert got == {user: 3 * user + 60.0 for user in range(20)}
+
+
+def test_hourly_chart_reads_a_topic_of_several_files(spark, tmp_path):
+    got = ingesting.hourly_top_movies(spark, _message_table(spark, tmp_path)).collect()
+    assert sorted((r.rank, r.viewers) for r in got) == [(rank, 12) for rank in range(1, 6)]
