@@ -257,3 +257,24 @@ def test_pages_continue_from_the_last_row(spark):
     assert seen == want
     plan = dictionary.page_after(df, ["a", "b"], seen[5], 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_pairs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_TASK_PAIRS", 20)  # each block is dealt over several tasks
+    seen = [(f"u{i}", f"m{j:02d}") for i in range(12) for j in range(30) if (i * 7 + j) % 3 == 0 and i != 5] + [("u5", "m01")]
+    seen_df = spark.createDataFrame(seen, "user_id string, movie_id string")
+    everything = sorted((u, m) for u in {u for u, _ in seen} for m in {m for _, m in seen})
+    assert sorted(map(tuple, ranking.user_movie_pairs(seen_df, seen_df, block_size=7).collect())) == everything
+    unseen = ranking.user_movie_pairs(seen_df, seen_df, seen_df, block_size=7)
+    assert sorted(map(tuple, unseen.collect())) == sorted(set(everything) - set(seen))
+
+
+@pytest.mark.parametrize("with_seen", [False])
+def test_written_pairs_take_little_disk(spark, tmp_path, with_seen):
+    users = spark.range(300).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"))
+    # long ids, as few of them fill a file's dictionary as many short ones do
+    movies = spark.range(4000).select(F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(k)), 256) for k in range(6)]).alias("movie_id"))
+    seen = users.crossJoin(movies.limit(1)) if with_seen else None
+    ranking.user_movie_pairs(users, movies, seen).write.parquet(str(tmp_path / "pairs"))
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == 300 * (4000 - with_seen)
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 3 * 300 * 4000
