@@ -269,7 +269,7 @@ def test_pairs_match_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, unseen.collect())) == sorted(set(everything) - set(seen))
 
 
-@pytest.mark.parametrize("with_seen", [False])
+@pytest.mark.parametrize("with_seen", [False, True])
 def test_written_pairs_take_little_disk(spark, tmp_path, with_seen):
     users = spark.range(300).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"))
     # long ids, as few of them fill a file's dictionary as many short ones do
