@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -22,6 +23,24 @@ def test_also_watched(spark, sf001, monkeypatch):
     assert_same_rows(watching.also_watched(spark, sf001), want, watching.ALSO_WATCHED_SQL)
 
 
+def test_also_watched_gets_tasks_by_the_number_of_pairs(spark, monkeypatch):
+    # one viewer of 60 movies makes nearly all pairs; all are viewers of the first movie
+    views = [("heavy", f"m{j:02d}") for j in range(60)] + [(f"u{i}", m) for i in range(20) for m in ("m00", f"m{i + 1:02d}")]
+    monkeypatch.setattr(audience, "_TASK_PAIRS", 50)
+    got = audience.also_watched(spark.createDataFrame(views, "user_id string, movie_id string"), n=3)
+    watchers = defaultdict(set)
+    for user, movie in views:
+        watchers[movie].add(user)
+    want = set()
+    for a in watchers:
+        found = [(-round(len(common) / (len(watchers[a]) * len(watchers[b])) ** 0.5, 9), b, len(common))
+                 for b in watchers if a != b and (common := watchers[a] & watchers[b])]
+        want |= {(a, rank, b, common) for rank, (_, b, common) in enumerate(sorted(found)[:3], 1)}
+    assert {tuple(r)[:4] for r in got.collect()} == want
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", got._jdf.queryExecution().toString())]
+    assert dealt and min(dealt) >= 60 * 59 // 50
+
+
 def test_audience_retention(spark, sf001):
     assert_same_rows(watching.audience_retention(spark, sf001), duckdb_over(sf001), watching.AUDIENCE_RETENTION_SQL,
                      ["movie_id", "tenth", "viewers", "reached", "share"])
