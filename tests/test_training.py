@@ -95,6 +95,31 @@ def test_top_unseen_matches_brute_force(spark):
     assert got_rows == want_rows
 
 
+def test_top_unseen_with_a_highest_score_scores_few_movies(spark):
+    # made-up ratings: 20 users who have seen a few of 600 movies
+    users = [f"u{i:02d}" for i in range(20)]
+    seen = [(u, f"m{j:03d}") for i, u in enumerate(users) for j in range(600) if j % 20 == i]
+    seen_df = spark.createDataFrame(seen, "user_id string, movie_id string")
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(u, m):
+        scored.add(1)
+        return (int(m[1:]) * 7 + int(u[1:])) % (4 if u < "u15" else 3)  # the last five never reach the highest
+
+    def plain(u, m):
+        return (F.substring(m, 2, 3).cast("long") * 7 + F.substring(u, 2, 2).cast("long")) % F.when(u < "u15", 4).otherwise(3)
+
+    want = sorted(map(tuple, ranking.top_unseen(seen_df, seen_df, seen_df, plain, n=10).collect()))
+    for step in (40, 599):
+        got = ranking.top_unseen(seen_df, seen_df, seen_df, plain, n=10, block_size=50, highest=3, step=step)
+        assert sorted(map(tuple, got.collect())) == want
+    first = seen_df.where("user_id < 'u15'").select("user_id")
+    lists, others = ranking._full_of_highest(first, seen_df, seen_df, counted, 10, 3, 50)
+    assert lists.count() == 15 and others.isEmpty()
+    assert scored.value <= 15 * 100 < 15 * 600
+
+
 def test_recommend_lists_laws(spark, sf001):
     rows = training.training(spark, sf001)
     lists = training.build_lists(spark, rows).collect()
