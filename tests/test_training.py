@@ -120,6 +120,28 @@ def test_top_unseen_with_a_highest_score_scores_few_movies(spark):
     assert scored.value <= 15 * 100 < 15 * 600
 
 
+def test_scores_are_worked_out_only_where_they_may_be_the_highest(spark):
+    # made-up ratings: 20 users who have seen a few of 600 movies
+    seen = [(f"u{i:02d}", f"m{j:03d}") for i in range(20) for j in range(600) if j % 20 == i]
+    seen_df = spark.createDataFrame(seen, "user_id string, movie_id string")
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(u, m):
+        scored.add(1)
+        return (int(m[1:]) * 7 + int(u[1:])) % 4
+
+    def odd(u, m):
+        return (F.substring(m, 2, 3).cast("long") + F.substring(u, 2, 2).cast("long")) % 2 == 1
+
+    users = seen_df.select("user_id")
+    plain, _ = ranking._full_of_highest(users, seen_df, seen_df, counted, 10, 3, 50)
+    want, all_scores = sorted(map(tuple, plain.collect())), scored.value
+    fewer, _ = ranking._full_of_highest(users, seen_df, seen_df, counted, 10, 3, 50, odd)
+    assert sorted(map(tuple, fewer.collect())) == want and len(want) == 20
+    assert scored.value - all_scores == all_scores // 2
+
+
 def test_recommend_lists_laws(spark, sf001):
     rows = training.training(spark, sf001)
     lists = training.build_lists(spark, rows).collect()
